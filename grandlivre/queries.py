@@ -402,17 +402,48 @@ def pending_parked_documents(spark: SparkSession, d: str) -> DataFrame:
     return ck.pending_parked_documents(lg.unposted_items(parked, posted))
 
 
+def _full_positioned(spark: SparkSession, d: str, extra=()) -> DataFrame:
+    from grandlivre.plans.jobs import positioned_lines
+
+    return positioned_lines(au.audit_file_full(spark, read_inputs(spark, d), extra))
+
+
 def text_export(spark: SparkSession, d: str) -> DataFrame:
-    raise NotImplementedError
+    """Write the full-profile audit file as text into a fresh work folder; return its data lines."""
+    from grandlivre.plans.jobs import export_text
+    from grandlivre.session import new_work_dir
 
+    _, lines = export_text(_full_positioned(spark, d), new_work_dir(spark, "text_export"))
+    return lines.where(F.col("line_no") >= 1)
 
-def workbook_export(spark: SparkSession, d: str) -> DataFrame:
-    raise NotImplementedError
 
+def workbook_export(spark: SparkSession, d: str) -> DataFrame:
+    """Write the full-profile audit file as workbooks into a fresh work folder; return the manifest."""
+    from grandlivre.plans.jobs import export_workbooks
+    from grandlivre.session import new_work_dir
+    from grandlivre.sinks.workbook import manifest_frame
 
-def parked_posting_upsert(spark: SparkSession, d: str) -> DataFrame:
-    raise NotImplementedError
+    return manifest_frame(spark, export_workbooks(_full_positioned(spark, d), new_work_dir(spark, "workbook_export")))
 
 
 def audit_files_by_group(spark: SparkSession, d: str) -> DataFrame:
-    raise NotImplementedError
+    """One text file and workbooks per company and fiscal year; returns the per-group totals."""
+    from grandlivre.plans import jobs
+    from grandlivre.session import new_work_dir
+
+    rows = au.audit_file_full(spark, read_inputs(spark, d), extra=["company_code"])
+    return jobs.audit_files_by_group(rows, new_work_dir(spark, "audit_files_by_group"))
+
+
+def parked_posting_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Merge parked lines, then posted and parked lines, into a stored audit-line table; return it."""
+    from grandlivre.plans.upsert import AuditLineStore, core_lines
+    from grandlivre.session import new_work_dir
+
+    inputs = read_inputs(spark, d)
+    store = AuditLineStore(new_work_dir(spark, "audit_lines"))
+    lines = core_lines(inputs.masters.accounts)
+    nothing_posted = inputs.posted.where(F.lit(False))
+    store.merge(nothing_posted, inputs.parked, lines)
+    store.merge(inputs.posted, inputs.parked, lines)
+    return store.read().select("source", "line_id", "EcritureNum", "CompteNum", "CompteLib", "Debit", "Credit")
