@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from grandlivre.functions.ids import id_to_string
 from grandlivre.schema import TOTAL
 
-ZERO_TOTAL = F.lit(0).cast(TOTAL)
+
+def zero_total():
+    return F.lit(0).cast(TOTAL)
 
 
 def _sum(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(col), ZERO_TOTAL).cast(TOTAL)
+    return F.coalesce(F.sum(col), zero_total()).cast(TOTAL)
 
 
 def balance_check(df: DataFrame, by: Sequence[str] = (), lines: bool = False) -> DataFrame:

@@ -21,7 +21,9 @@ POSTED = "posted"
 PARKED = "parked"
 OPENING = "opening"
 
-ZERO = F.lit(0).cast(MONEY)
+
+def zero():
+    return F.lit(0).cast(MONEY)
 
 
 def posted_documents(posted: DataFrame) -> DataFrame:
@@ -115,8 +117,8 @@ def debit_credit_split(df: DataFrame, amount: str = "amount") -> DataFrame:
     a = F.col(amount)
     return df.withColumns(
         {
-            "Debit": F.when(a > 0, a).otherwise(ZERO).cast(MONEY),
-            "Credit": F.when(a < 0, a).otherwise(ZERO).cast(MONEY),
+            "Debit": F.when(a > 0, a).otherwise(zero()).cast(MONEY),
+            "Credit": F.when(a < 0, a).otherwise(zero()).cast(MONEY),
         }
     )
 
@@ -153,8 +155,8 @@ def opening_entries(
         F.lit("").alias("PieceRef"),
         day.alias("PieceDate"),
         F.lit("").alias("EcritureLib"),
-        F.when(b > 0, b).otherwise(ZERO).cast(MONEY).alias("Debit"),
-        F.abs(F.when(b < 0, b).otherwise(ZERO)).cast(MONEY).alias("Credit"),
+        F.when(b > 0, b).otherwise(zero()).cast(MONEY).alias("Debit"),
+        F.abs(F.when(b < 0, b).otherwise(zero())).cast(MONEY).alias("Credit"),
         F.lit("").alias("EcritureLet"),
         F.lit(None).cast("date").alias("DateLet"),
         day.alias("ValidDate"),
