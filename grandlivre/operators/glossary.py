@@ -253,24 +253,51 @@ def glossary_chain(df: DataFrame, rules: Sequence[Rule], stage: str = "translate
     return df
 
 
-def rule_changes(texts: DataFrame, value: str, steps: Sequence[Step]) -> DataFrame:
-    """For each row of ``texts``, an array ``_changed`` of the rule ``seq`` values that changed ``value``.
+def _python_rule(rule: Rule):
+    """The rule as a Python function on one text (Java ``$n`` group references become Python ones)."""
+    import re
+
+    if rule.is_regex:
+        pattern = re.compile(rule.pattern)
+        replacement = re.sub(r"\$(\d+)", r"\\g<\1>", rule.replacement.replace("\\", "\\\\"))
+        return (lambda s: pattern.search(s) is not None), (lambda s: pattern.sub(replacement, s))
+    p, r = rule.pattern, rule.replacement
+    return (lambda s: p in s), (lambda s: s.replace(p, r) if p else s)
 
-    Runs the steps one rule at a time and compares each rule's input and
-    output. A dictionary rule counts under the ``seq`` of its pattern's first
-    row. Meant for distinct texts, not for whole ledgers.
+
+def rule_hits(texts: DataFrame, value: str, weight: str, steps_by_target: dict[str, Sequence[Step]], target: str = "target_column") -> DataFrame:
+    """``(target_column, seq, lines)``: summed ``weight`` of the texts each rule changed.
+
+    ``texts`` holds distinct texts with their line counts; each task traces its
+    texts through the rules of their column, one rule at a time, and emits one
+    partial count per rule it saw fire; Spark then sums the partial counts. A
+    dictionary rule counts under the ``seq`` of its pattern's first row and
+    only when it fired and changed the text.
     """
-    df = texts.withColumn("_cur", F.col(value)).withColumn("_changed", F.array().cast("array<int>"))
-    for step in steps:
-        if step.dictionary:
-            df = df.withColumn("_snap", F.col("_cur"))
-        for rule, seq in zip(step.rules, step.sources):
-            nxt = rewrite(F.col("_cur"), rule, F.col("_snap") if step.dictionary else None)
-            df = df.select(
-                *[c for c in df.columns if c not in ("_cur", "_changed")],
-                nxt.alias("_cur"),
-                F.when(~nxt.eqNullSafe(F.col("_cur")), F.array_append(F.col("_changed"), F.lit(seq))).otherwise(F.col("_changed")).alias("_changed"),
-            )
-        if step.dictionary:
-            df = df.drop("_snap")
-    return df.drop("_cur")
+    import pandas as pd
+
+    plans = {
+        t: [(step.dictionary, [(seq, *_python_rule(rule)) for rule, seq in zip(step.rules, step.sources)]) for step in steps]
+        for t, steps in steps_by_target.items()
+    }
+
+    def trace(batches):
+        for batch in batches:
+            counts: dict[tuple[str, int], int] = {}
+            for t, text, w in zip(batch[target], batch[value], batch[weight]):
+                if text is None or t not in plans:
+                    continue
+                cur = text
+                for dictionary, rules in plans[t]:
+                    snap = cur
+                    for seq, matches, apply in rules:
+                        if dictionary and not matches(snap):
+                            continue
+                        nxt = apply(cur)
+                        if nxt != cur:
+                            counts[(t, seq)] = counts.get((t, seq), 0) + int(w)
+                        cur = nxt
+            yield pd.DataFrame([(t, q, n) for (t, q), n in counts.items()], columns=[target, "seq", "lines"])
+
+    hits = texts.select(target, value, weight).mapInPandas(trace, f"{target} string, seq int, lines bigint")
+    return hits.groupBy(target, "seq").agg(F.sum("lines").alias("lines"))

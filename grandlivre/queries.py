@@ -162,15 +162,14 @@ def label_translation_review(spark: SparkSession, d: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
     """Lines each translation rule changed, counted over distinct texts weighted by their frequency."""
+    from grandlivre.session import ship_package
+
+    ship_package(spark)
     rules_df = read_table(spark, d, "label_rules")
     rules = gl.validated_rules(spark, rules_df)
     texts = _distinct_source_texts(spark, d)
-    hits = []
-    for target in LABELS:
-        sub = texts.where(F.col("target_column") == target)
-        traced = gl.rule_changes(sub, "source_text", gl.plan_steps(rules, "translate", target))
-        hits.append(traced.select("target_column", "lines", F.explode("_changed").alias("seq")))
-    counted = hits[0].unionByName(hits[1]).unionByName(hits[2]).groupBy("target_column", "seq").agg(F.sum("lines").alias("lines"))
+    steps = {t: gl.plan_steps(rules, "translate", t) for t in LABELS}
+    counted = gl.rule_hits(texts, "source_text", "lines", steps)
     listed = rules_df.where(F.col("stage") == "translate").select("stage", "target_column", F.col("seq").cast("int").alias("seq")).distinct()
     out = listed.join(counted, ["target_column", "seq"], "left")
     return out.select("stage", "target_column", "seq", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))
