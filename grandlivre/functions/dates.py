@@ -19,8 +19,11 @@ def parse_iso_date(c: Column | str) -> Column:
 
 
 def parse_dmy_date(c: Column | str) -> Column:
-    """Parse ``ddMMyyyy`` text strictly: an invalid date fails the job."""
-    return F.to_date(_c(c), "ddMMyyyy")
+    """Parse ``ddMMyyyy`` text strictly: an invalid date fails the job, whatever the ANSI setting."""
+    text = _c(c)
+    parsed = F.try_to_timestamp(text, F.lit("ddMMyyyy")).cast("date")
+    failure = F.raise_error(F.concat(F.lit("invalid day-month-year date: "), text))
+    return F.coalesce(parsed, F.when(text.isNotNull(), failure).cast("date"))
 
 
 def format_compact(c: Column | str) -> Column:

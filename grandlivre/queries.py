@@ -223,6 +223,11 @@ def opening_entries(spark: SparkSession, d: str) -> DataFrame:
 
 
 def carry_forward_file(spark: SparkSession, d: str) -> DataFrame:
+    """Write the opening lines as a workbook on sheet Carry; return the lines."""
+    from grandlivre.plans.jobs import run_carry_forward_file
+    from grandlivre.session import new_work_dir
+
+    run_carry_forward_file(spark, read_inputs(spark, d, with_carry=True), new_work_dir(spark, "carry_forward_file"))
     return opening_entries(spark, d)
 
 
@@ -388,8 +393,11 @@ def unmatched_offsets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dropped_lines(spark: SparkSession, d: str) -> DataFrame:
-    posted, parked = _posted(spark, d), read_table(spark, d, "ledger_parked")
-    return ck.dropped_lines(posted, lg.flag_posted_documents(parked, posted))
+    """Write the quarantined lines as their own table; return that table."""
+    from grandlivre.plans.jobs import run_dropped_lines
+    from grandlivre.session import new_work_dir
+
+    return run_dropped_lines(spark, read_inputs(spark, d), new_work_dir(spark, "dropped_lines"))
 
 
 def mapping_conflicts(spark: SparkSession, d: str) -> DataFrame:
