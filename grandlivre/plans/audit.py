@@ -53,24 +53,24 @@ def prepare(spark: SparkSession, inputs: Inputs, broadcast_check: bool = True) -
     return Context(prepare_lookups(m.accounts, m.vendors, m.journals, m.headers, broadcast_check), rules)
 
 
-def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Hash-partition ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
+def spread(df: DataFrame, inputs: Sequence[DataFrame], key: str = "line_id") -> DataFrame:
+    """Hash-partition ``df`` over the cluster's cores when its ``inputs`` scan into fewer splits than cores.
 
     The label stages are CPU-bound row-by-row work with no shuffle of their
     own, so they run with the parallelism of the scan. A large extract stored
     as a few unsplittable row groups would otherwise run on a few cores; a
-    scan with enough splits is left as it is.
+    scan with enough splits is left as it is. Only the input scans are
+    inspected, which plans them without running anything.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if sum(i.rdd.getNumPartitions() for i in inputs) >= cores:
         return df
     return df.repartition(cores * 2, key)
 
 
 def entry_lines(posted: DataFrame, parked: DataFrame) -> DataFrame:
     """Combined ledger lines with an amount, projected to audit fields, amounts split."""
-    rows = spread(lg.combine_ledgers(posted, parked))
+    rows = spread(lg.combine_ledgers(posted, parked), [posted, parked])
     rows = lg.project_entries(rows, keep=("company_code", "assignment"))
     rows = lg.drop_null_amounts(rows)
     return lg.debit_credit_split(rows).withColumn("CompAuxNum", F.lit(None).cast("string"))
