@@ -146,3 +146,18 @@ def test_glossary_matches_a_plain_loop_on_real_labels(spark, sf001):
                 if not dictionary or matches(snap):
                     cur = apply(cur)
         assert translated == cur, src
+
+
+def test_group_files_partition_the_rows(spark, tiny):
+    rows = au.audit_file_full(spark, read_inputs(spark, tiny), extra=["company_code"])
+    run_dir = fresh_dir()
+    totals = jobs.audit_files_by_group(rows, run_dir)
+    groups = totals.collect()
+    assert sum(g["lines"] for g in groups) == rows.count()
+    files = [f for f in output.list_files(f"{run_dir}/text", ".txt") if "/part-" not in f]
+    assert len(files) == len(groups)
+    for f in files:
+        text = open(f, encoding="utf-8").read()
+        assert text.startswith(BOM + "|".join(AUDIT_COLUMNS) + "\n")
+    written = sum(open(f, encoding="utf-8").read().count("\n") - 1 for f in files)
+    assert written == rows.count()
