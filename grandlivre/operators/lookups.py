@@ -5,9 +5,9 @@ winning (:func:`mapping_table`), so a lookup can never multiply ledger lines.
 
 Two join strategies, both checked against the actual size of the reduced map:
 
-* Fixed configuration maps (journal codes, header texts) are turned into a
-  map literal after a bounded read, so the lookup is a plain projection with
-  no join at all.
+* Configuration maps (journal codes, header texts) are turned into a map
+  literal after a bounded read, so the lookup is a plain projection with no
+  join at all; beyond the bound they are joined like the growing maps.
 * Growing maps (accounts, vendors) are broadcast only when the reduced map is
   proven small (:func:`sized_broadcast`); otherwise a regular join runs and
   adaptive execution splits skewed ledger keys.
@@ -89,6 +89,26 @@ def literal_lookup(table: DataFrame, key: str, value: str, max_entries: int = LI
     return F.create_map(*pairs)
 
 
+def literal_or_table(table: DataFrame, key: str, value: str, max_entries: int = LITERAL_MAX_ENTRIES) -> Column | DataFrame:
+    """A map literal of a reduced map when it has at most ``max_entries`` keys, else the reduced table.
+
+    The table form is joined instead (broadcast only under the measured size
+    bound of :func:`sized_broadcast`).
+    """
+    try:
+        return literal_lookup(table, key, value, max_entries)
+    except ValueError:
+        return sized_broadcast(table.select(F.col(key).alias("_map_key"), F.col(value).alias("_map_value")))
+
+
+def replace_by(df: DataFrame, mapping: Column | DataFrame, c: str) -> DataFrame:
+    """Replace ``c`` by its mapped value where one exists (non-null); otherwise keep it."""
+    if isinstance(mapping, Column):
+        return df.withColumn(c, replace_if_mapped(mapping, c))
+    joined = df.join(mapping, df[c] == mapping["_map_key"], "left")
+    return joined.withColumn(c, F.coalesce(F.col("_map_value"), F.col(c))).drop("_map_key", "_map_value")
+
+
 def lookup(mapping: Column, key: Column | str) -> Column:
     """The mapped value of ``key``, null on a miss or a null key."""
     k = F.col(key) if isinstance(key, str) else key
@@ -112,8 +132,8 @@ class Lookups:
 
     accounts: DataFrame
     vendors: DataFrame
-    journals: Column
-    headers: Column
+    journals: Column | DataFrame
+    headers: Column | DataFrame
 
 
 def prepare_lookups(accounts: DataFrame, vendors: DataFrame, journals: DataFrame, headers: DataFrame, broadcast_check: bool = True) -> Lookups:
@@ -126,8 +146,8 @@ def prepare_lookups(accounts: DataFrame, vendors: DataFrame, journals: DataFrame
     return Lookups(
         accounts=acc,
         vendors=ven,
-        journals=literal_lookup(journal_table(journals), "journal_code", "journal_label"),
-        headers=literal_lookup(header_table(headers), "header_text", "journal_label"),
+        journals=literal_or_table(journal_table(journals), "journal_code", "journal_label"),
+        headers=literal_or_table(header_table(headers), "header_text", "journal_label"),
     )
 
 
@@ -171,14 +191,14 @@ def map_accounts(df: DataFrame, accounts: DataFrame | Lookups, account_col: str
 
 def journal_header_lookup(df: DataFrame, headers: DataFrame | Lookups, c: str = "JournalLib") -> DataFrame:
     """Replace a label that equals a known header text by its French journal label."""
-    mapping = headers.headers if isinstance(headers, Lookups) else literal_lookup(header_table(headers), "header_text", "journal_label")
-    return df.withColumn(c, replace_if_mapped(mapping, c))
+    mapping = headers.headers if isinstance(headers, Lookups) else literal_or_table(header_table(headers), "header_text", "journal_label")
+    return replace_by(df, mapping, c)
 
 
 def journal_code_lookup(df: DataFrame, journals: DataFrame | Lookups, c: str = "JournalLib") -> DataFrame:
     """Replace a label that equals a journal code by that code's French label, once."""
-    mapping = journals.journals if isinstance(journals, Lookups) else literal_lookup(journal_table(journals), "journal_code", "journal_label")
-    return df.withColumn(c, replace_if_mapped(mapping, c))
+    mapping = journals.journals if isinstance(journals, Lookups) else literal_or_table(journal_table(journals), "journal_code", "journal_label")
+    return replace_by(df, mapping, c)
 
 
 def vendor_lookup(df: DataFrame, vendors: DataFrame | Lookups, offset_col: str = "CompAuxLib", prefix: str = "F", broadcast_check: bool = True) -> DataFrame:

@@ -157,3 +157,17 @@ def test_prefix_rules_in_order(spark):
     )
     got = [r[0] for r in lb.prefix_label_rules(df).select("EcritureLib").collect()]
     assert got == ["J", "FACTURE COUPA", "FACTURE COUPA", "DEPRECIATION DECompte", " 5x", None]
+
+
+def test_large_code_maps_are_joined(spark):
+    from grandlivre.operators import lookups as lk
+
+    # Made-up journal map larger than the literal bound used here.
+    journals = spark.createDataFrame([(f"C{i}", f"Label {i}", i) for i in range(50)] + [("C1", None, 99)], "journal_code string, journal_label string, row_no bigint")
+    table = lk.journal_table(journals)
+    small = lk.literal_or_table(table, "journal_code", "journal_label", max_entries=100)
+    large = lk.literal_or_table(table, "journal_code", "journal_label", max_entries=10)
+    df = spark.createDataFrame([("C2",), ("C1",), ("X",), (None,)], "JournalLib string")
+    for mapping in (small, large):
+        got = sorted((r[0] or "") for r in lk.replace_by(df, mapping, "JournalLib").collect())
+        assert got == ["", "C1", "Label 2", "X"]
