@@ -6,10 +6,12 @@ share a bucket. Candidate pairs are compared one batch of hashes at a time,
 and a pair goes as soon as its posterior chance of reaching the threshold
 falls below a chosen miss probability. The full sets decide on the rest.
 
-A bucket is first compared with one of its members only, which joins groups of
-copies with few pairs. Afterwards, members of a bucket that still belong to
-different components are compared with each other, so no link that could join
-components stays unseen.
+A bucket is first compared with one random member, which joins groups of copies
+with few pairs. What can still be linked across components is found without
+looking at all pairs: each bucket takes the member with most links as its hub.
+If x is linked with y but not with the hub, then x and y share a known number of
+shingles that the hub lacks. One of them is among the rarest of x's, which alone
+are looked up in the other members.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandlivre.llm.arrow_text import shingle_hashes, slices, word_hashes
@@ -117,11 +119,15 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, miss: float = 1e-6) ->
     named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = written(named.groupBy("set_key").agg(F.min_by(F.struct("signature", "n_shingles"), "doc_id").alias("s"), F.min("doc_id").alias("id")).select("set_key", "id", "s.*"), "classes")
 
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Full shingle sets of some documents."""
+        wanted = texts.join(written(ids.distinct(), "ids"), texts["doc_id"] == F.col("id"), "left_semi")
+        return written(wanted.mapInArrow(full_sets, "id long, shingles array<long>"), "sets")
+
     def links(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (a, b), those whose full sets are similar enough."""
         left = written(plausible(pairs, classes, threshold / 100, miss), "pairs")
-        ids = left.select(F.col("a").alias("id")).unionByName(left.select(F.col("b").alias("id"))).distinct()
-        sets = written(texts.join(written(ids, "ids"), texts["doc_id"] == F.col("id"), "left_semi").mapInArrow(full_sets, "id long, shingles array<long>"), "sets")
+        sets = sets_of(left.select(F.col("a").alias("id")).unionByName(left.select(F.col("b").alias("id"))))
         side = lambda own, name: sets.select(F.col("id").alias(own), F.col("shingles").alias(name))
         shared = F.size(F.array_intersect("x", "y"))
         return left.join(side("a", "x"), "a").join(side("b", "y"), "b").where(100 * shared >= threshold * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
@@ -129,18 +135,37 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, miss: float = 1e-6) ->
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("signature", k * (4 * ROWS) + 1, F.lit(4 * ROWS))))
     members = classes.select("id", "n_shingles", F.explode(bands).alias("bucket"))
     near_size = lambda x, y: 100 * F.least(x, y) >= threshold * F.greatest(x, y)
-    pivot = F.min_by(F.struct(F.col("id").alias("p"), F.col("n_shingles").alias("pn")), F.xxhash64("id", "bucket"))
-    shared = written(members.groupBy("bucket").agg(pivot.alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", "pivot.*"), "buckets")
-    crowd = written(members.join(shared, "bucket"), "members")
+    random = F.min_by(F.struct(F.col("id").alias("p"), F.col("n_shingles").alias("pn")), F.xxhash64("id", "bucket"))
+    shared = members.groupBy("bucket").agg(random.alias("random"), F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", "random.*")
+    crowd = written(members.join(written(shared, "buckets"), "bucket"), "members")
     pair = [F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")]
     edges = links(crowd.where(F.col("id") != F.col("p")).where(near_size(F.col("n_shingles"), F.col("pn"))).select(*pair).distinct()).checkpoint()
 
-    group = components(edges)
-    placed = crowd.join(group, crowd["id"] == group["node"], "left").select("bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("c")).checkpoint()
-    main = placed.groupBy("bucket", "c").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max_by("c", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    mixed = placed.join(main, "bucket").checkpoint()
-    apart = mixed.where("c != main").select("bucket", F.col("id").alias("p"), F.col("n_shingles").alias("pn"), F.col("c").alias("pc"))
-    across = mixed.join(apart, "bucket").where(F.col("c") != F.col("pc")).where(near_size(F.col("n_shingles"), F.col("pn"))).select(*pair).distinct()
+    degree = edges.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    group = components(edges).withColumnRenamed("node", "id").join(degree, "id")
+    placed = crowd.select("bucket", "id", "n_shingles").join(group, "id", "left")
+    placed = written(placed.select("bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("c"), F.coalesce("degree", F.lit(0)).alias("degree")), "placed")
+    hubs = placed.groupBy("bucket").agg(F.max(F.struct("degree", F.xxhash64("id").alias("h"), "id", "c")).alias("top")).select("bucket", F.col("top.id").alias("hub"), F.col("top.c").alias("hc"))
+    stars = placed.join(hubs, "bucket").where("id != hub").select("hub", "id", "n_shingles", "c", (F.col("c") != F.col("hc")).alias("apart")).distinct()
+    stars = written(stars, "stars")
+    undecided = stars.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("any"), F.min("n_shingles").alias("fewest")).where("n > 1 AND any").select("hub", "fewest")
+    stars = written(stars.join(undecided, "hub"), "undecided")
+    sets = sets_of(stars.select("id").union(stars.select("hub")))
+    own = stars.join(sets.select("id", F.col("shingles").alias("x")), "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("y")), "hub")
+    own = own.withColumn("beyond", F.array_except("x", "y"))
+    # A link takes this many shared shingles at least; those that x shares with the hub can't be more of them.
+    least = F.ceil(threshold * (F.size("x") + F.col("fewest")) / (100 + threshold)) - (F.size("x") - F.size("beyond"))
+    # Where the bound says nothing, x is looked up by a mark that all members have.
+    marked = F.array_append("beyond", F.lit(0).cast("long"))
+    own = own.select(F.explode(marked).alias("shingle"), "hub", "id", "n_shingles", "c", "apart", (F.size("beyond") - least + 1).alias("looked_up"))
+    own = written(own, "beyond")
+    common = own.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.col("shingle") == 0, "n", "shingle"))
+    apart = own.where("apart").join(common, ["hub", "shingle"]).withColumn("rank", rarest).where("rank <= looked_up AND n > 1")
+    apart = apart.select("shingle", "hub", F.col("id").alias("p"), F.col("n_shingles").alias("pn"), F.col("c").alias("pc"))
+    across = own.join(apart, ["hub", "shingle"]).where(F.col("c") != F.col("pc")).where(near_size(F.col("n_shingles"), F.col("pn"))).select(*pair).distinct()
+    with_hub = stars.where("apart").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    across = across.unionByName(with_hub).distinct()
     group = components(edges.unionByName(links(across)).distinct().checkpoint()).select(F.col("node").alias("id"), "component_id")
 
     found = classes.select("set_key", "id").join(group, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
