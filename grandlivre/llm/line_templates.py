@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from grandlivre.llm.tables import ready, text_of, written
 
-VARIABLE = r"[^ ]*[0-9][^ ]*"
+#: A whole token with a digit in it, tried at the start of tokens only.
+VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def masked(line: Column) -> Column:
@@ -37,12 +38,11 @@ def leaf(line: Column, depth: int) -> Column:
     return F.xxhash64(n_tokens(line), F.substring_index(line, " ", depth))
 
 
-def recurring_forms(lines: DataFrame, min_docs: int, depth: int, alike: float) -> DataFrame:
+def recurring_forms(lines: DataFrame, keyed: DataFrame, min_docs: int, depth: int, alike: float) -> DataFrame:
     """Forms of lines to drop, and the first document of each one's template.
 
-    ``lines`` has doc_id and the masked line, each pair once.
+    ``lines`` has doc_id and the masked line, each pair once; ``keyed`` has their forms and leaves.
     """
-    keyed = lines.select("doc_id", form(F.col("line")).alias("form"), leaf(F.col("line"), depth).alias("leaf"))
     forms = written(keyed.groupBy("form", "leaf").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")), "forms")
     same = forms.where(F.col("n") >= min_docs).select("form", "first")
 
@@ -76,8 +76,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int =
     lines = F.split(text_of(docs), "\n")
     long_lines = F.filter(F.transform(lines, masked), lambda x: n_tokens(x) >= min_tokens)
     each = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(long_lines)).alias("line"))
-    dropped = written(recurring_forms(each, min_docs, depth, alike), "recurring")
-    hits = each.select("doc_id", form(F.col("line")).alias("form")).join(dropped, "form").where(F.col("doc_id") != F.col("first"))
+    keyed = written(each.select("doc_id", form(F.col("line")).alias("form"), leaf(F.col("line"), depth).alias("leaf")), "lines")
+    dropped = written(recurring_forms(each, keyed, min_docs, depth, alike), "recurring")
+    hits = keyed.select("doc_id", "form").join(dropped, "form").where(F.col("doc_id") != F.col("first"))
     gone = written(hits.groupBy("doc_id").agg(F.collect_set("form").alias("gone")).withColumnRenamed("doc_id", "gone_id"), "gone")
 
     stays = lambda x: (n_tokens(masked(x)) < min_tokens) | ~F.array_contains("gone", form(masked(x)))
