@@ -145,3 +145,57 @@ def pending_parked_documents(unposted: DataFrame) -> DataFrame:
         F.max("posting_date").alias("last_posting"),
     )
     return out.select("doc_number", "lines", "no_amount", "debit", "credit", (F.col("debit") == F.col("credit")).alias("balanced"), "first_posting", "last_posting")
+
+
+def lettering_check(lines: DataFrame) -> DataFrame:
+    """Per lettering code (``assignment``), whether its lines net to zero and how many items are open.
+
+    Lines without a code form one group and are all open; so are the lines of a
+    code that is not balanced. Lines without an amount don't count.
+    """
+    amount = F.col("amount")
+    totals = lines.where(amount.isNotNull()).groupBy(F.col("assignment").alias("EcritureLet")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _sum(F.when(amount > 0, amount)).alias("debit"),
+        _sum(F.when(amount < 0, -amount)).alias("credit"),
+    )
+    difference = (F.col("debit") - F.col("credit")).cast(TOTAL)
+    still_open = F.col("EcritureLet").isNull() | (difference != 0)
+    return totals.select("*", difference.alias("difference"), (difference == 0).alias("balanced"), F.when(still_open, F.col("lines")).otherwise(0).alias("open_items"))
+
+
+def open_items(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    """The lines that :func:`lettering_check` counts as open."""
+    closed = checked.where(F.col("open_items") == 0).select(F.col("EcritureLet").alias("_closed"))
+    return lines.where(F.col("amount").isNotNull()).join(closed, F.col("assignment") == F.col("_closed"), "left_anti")
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Sets of lines that agree in everything but ``line_id``, with the amount counted too often."""
+    same = [c for c in lines.columns if c != "line_id"]
+    sets = lines.where(F.col("amount").isNotNull()).groupBy(*same).agg(F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("copies"))
+    excess = (F.col("amount") * (F.col("copies") - 1)).cast(TOTAL)
+    return sets.where(F.col("copies") > 1).select("source", "line_id", "copies", "doc_number", "amount", excess.alias("excess"))
+
+
+def vat_reconciliation(posted: DataFrame, line_tax: DataFrame, tax_codes: DataFrame) -> DataFrame:
+    """Per VAT account and month, the VAT posted and the VAT that the lines' tax codes imply.
+
+    Of repeated tax codes the highest ``row_no`` counts. Implied VAT is rounded
+    to cents line by line and belongs to the code's account, wherever the line
+    was posted. Tax codes are a short configuration table.
+    """
+    from grandlivre.operators.lookups import mapping_table, sized_broadcast
+
+    codes = mapping_table(tax_codes, "tax_code", ["vat_account", "rate"]).where(F.col("vat_account").isNotNull())
+    codes = codes.select(F.col("tax_code").alias("_code"), id_to_string(F.col("vat_account")).alias("vat_account"), "rate")
+    lines = posted.where(F.col("amount").isNotNull()).select("line_id", id_to_string(F.col("gl_account")).alias("_account"), F.date_format("posting_date", "yyyy-MM").alias("period"), "amount")
+    accounts = sized_broadcast(codes.select("vat_account").distinct())
+    booked = lines.join(accounts, lines["_account"] == accounts["vat_account"]).select("vat_account", "period", "amount", zero_total().alias("implied"))
+    taxed = line_tax.select("line_id", "tax_code", "tax_base").join(sized_broadcast(codes), F.col("tax_code") == F.col("_code"))
+    vat = F.round(F.col("tax_base") * F.col("rate") / 100, 2).cast(TOTAL)
+    implied = taxed.where(vat.isNotNull()).select("line_id", "vat_account", vat.alias("implied")).join(lines.select("line_id", "period"), "line_id")
+    both = booked.unionByName(implied.select("vat_account", "period", zero_total().alias("amount"), "implied"))
+    totals = both.groupBy("vat_account", "period").agg(_sum("amount").alias("posted_vat"), _sum("implied").alias("implied_vat"))
+    difference = (F.col("posted_vat") - F.col("implied_vat")).cast(TOTAL)
+    return totals.select("*", difference.alias("difference"), (difference == 0).alias("reconciled"))

@@ -36,8 +36,6 @@ from grandlivre.schema import LABELS
 
 STAGES = ("translate", "fixup", "post_upper", "post_filter")
 TARGETS = tuple(LABELS)
-# The rule table is configuration; refuse anything larger than this.
-MAX_RULES = 20_000
 
 RULE_SCHEMA = T.StructType(
     [
@@ -85,12 +83,10 @@ class RuleTableError(ValueError):
     """The rule table has faulty rules; the message lists them."""
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Read a rule table to the driver, refusing more than ``max_rules`` rows."""
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """Read a rule table, which people maintain by hand, to the driver."""
     cols = [f.name for f in RULE_SCHEMA.fields]
-    rows = rules.select(*[F.col(c) if c in rules.columns else F.lit(None).alias(c) for c in cols]).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise RuleTableError(f"rule table exceeds {max_rules} rows")
+    rows = rules.select(*[F.col(c) if c in rules.columns else F.lit(None).alias(c) for c in cols]).collect()
     return [
         Rule(r["stage"], r["target_column"], None if r["seq"] is None else int(r["seq"]), r["pattern"], r["replacement"], bool(r["is_regex"]), r["rule_group"])
         for r in rows
@@ -146,10 +142,23 @@ def label_rules_check(spark: SparkSession, rules: DataFrame) -> DataFrame:
     return spark.createDataFrame(faults, schema)
 
 
+def missing_groups(spark: SparkSession, rules: Sequence[Rule]) -> list[tuple[str, str, int, str]]:
+    """Regex rules whose replacement refers to a group that the pattern lacks."""
+    import re
+
+    compiled = spark.sparkContext._jvm.java.util.regex.Pattern.compile
+    faulty = []
+    for r in rules:
+        named = [int(n) for n in re.findall(r"(?<!\\)\$(\d)", r.replacement or "")] if r.is_regex else []
+        if named and max(named) > compiled(r.pattern).matcher("").groupCount():
+            faulty.append((*r.key, "missing_group"))
+    return faulty
+
+
 def validated_rules(spark: SparkSession, rules: DataFrame) -> list[Rule]:
     """Load a rule table and raise :class:`RuleTableError` listing its faults, if any."""
     loaded = load_rules(rules)
-    faults = check_rules(loaded, spark)
+    faults = check_rules(loaded, spark) or missing_groups(spark, loaded)
     if faults:
         shown = "; ".join(f"{s}/{c}/{q}: {why}" for s, c, q, why in faults[:20])
         raise RuleTableError(f"{len(faults)} faulty rule(s): {shown}")

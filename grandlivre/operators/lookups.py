@@ -25,8 +25,8 @@ from grandlivre.functions.ids import id_to_string
 # Upper bounds for shipping a reduced map to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# Upper bound for turning a reduced map into an expression literal.
-LITERAL_MAX_ENTRIES = 10_000
+# Upper bound for turning a reduced map into an expression literal, which Spark searches entry by entry for each line.
+LITERAL_MAX_ENTRIES = 50
 
 
 def mapping_table(df: DataFrame, key: str, values: list[str], order: str = "row_no", repair_key: bool = False) -> DataFrame:
@@ -209,7 +209,9 @@ def vendor_lookup(df: DataFrame, vendors: DataFrame | Lookups, offset_col: str =
     that name, null when the name is null.
     """
     table = _vendor_table(vendors, broadcast_check)
-    joined = df.withColumn("_offs", id_to_string(F.col(offset_col))).join(table, F.col("_offs") == F.col("_vend_key"), "left")
+    # Lines without an offset account get keys of their own that match nothing, so a shuffled join spreads them.
+    unmatched = F.concat(F.lit("\x00"), F.xxhash64(*df.columns).cast("string"))
+    joined = df.withColumn("_offs", F.coalesce(id_to_string(F.col(offset_col)), unmatched)).join(table, F.col("_offs") == F.col("_vend_key"), "left")
     return joined.withColumns(
         {"CompAuxLib": F.col("_vend_name"), "CompAuxNum": F.concat(F.lit(prefix), F.col("_vend_name"))}
     ).drop("_offs", "_vend_key", "_vend_name")

@@ -144,6 +144,16 @@ def label_sanitise(rows: DataFrame, ctx: Context) -> DataFrame:
     return lb.piece_ref_fallback(rows)
 
 
+def finished_labels(rows: DataFrame) -> DataFrame:
+    """The same rows, with labels that later filters don't reach through.
+
+    Spark would otherwise copy a filter on a label through every label step,
+    which takes longer to plan than to run.
+    """
+    others = [c for c in rows.columns if c not in LABELS]
+    return rows.select(*others, F.inline(F.array(F.struct(*LABELS))))
+
+
 def full_rows(posted: DataFrame, parked: DataFrame, ctx: Context) -> DataFrame:
     """Full-profile audit lines with their key and staging columns (not yet laid out)."""
     rows = ledger_mapping(posted, parked, ctx, "full")
@@ -151,7 +161,7 @@ def full_rows(posted: DataFrame, parked: DataFrame, ctx: Context) -> DataFrame:
     rows = label_repair(rows, ctx)
     rows = label_trim(rows, ctx)
     rows = label_sanitise(rows, ctx)
-    return lb.map_labels(rows, tx.upper_full, LABELS)
+    return finished_labels(lb.map_labels(rows, tx.upper_full, LABELS))
 
 
 def basic_rows(posted: DataFrame, parked: DataFrame, ctx: Context) -> DataFrame:
@@ -167,7 +177,7 @@ def basic_rows(posted: DataFrame, parked: DataFrame, ctx: Context) -> DataFrame:
     rows = lb.piece_ref_default(rows)
     rows = lb.numeric_entry_repair(rows, with_number=True)
     rows = rows.withColumn("EcritureLib", tx.upper_full("EcritureLib"))
-    return lg.credit_abs(rows)
+    return finished_labels(lg.credit_abs(rows))
 
 
 def keyed_layout(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -454,3 +454,23 @@ def parked_posting_upsert(spark: SparkSession, d: str) -> DataFrame:
     store.merge(nothing_posted, inputs.parked, lines)
     store.merge(inputs.posted, inputs.parked, lines)
     return store.read().select("source", "line_id", "EcritureNum", "CompteNum", "CompteLib", "Debit", "Credit")
+
+
+def lettering_check(spark: SparkSession, d: str) -> DataFrame:
+    """Balance of each lettering code; the open items are written line by line as a table of their own."""
+    from grandlivre.session import new_work_dir
+
+    lines = lg.combine_ledgers(_posted(spark, d), read_table(spark, d, "ledger_parked"))
+    checked = ck.lettering_check(lines)
+    ck.open_items(lines, checked).write.parquet(f"{new_work_dir(spark, 'lettering_check')}/open_items")
+    return checked
+
+
+def repeated_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Ledger lines exported more than once."""
+    return ck.repeated_lines(lg.combine_ledgers(_posted(spark, d), read_table(spark, d, "ledger_parked")))
+
+
+def vat_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """VAT posted against VAT implied by tax codes, per account and month."""
+    return ck.vat_reconciliation(_posted(spark, d), read_table(spark, d, "line_tax"), read_table(spark, d, "tax_codes"))

@@ -150,8 +150,10 @@ def test_glossary_matches_a_plain_loop_on_real_labels(spark, sf001):
 
 def test_group_files_partition_the_rows(spark, tiny):
     rows = au.audit_file_full(spark, read_inputs(spark, tiny), extra=["company_code"])
-    run_dir = fresh_dir()
-    totals = jobs.audit_files_by_group(rows, run_dir)
+    out_dir = fresh_dir()
+    jobs.audit_files_by_group(rows.limit(5), out_dir)
+    totals = jobs.audit_files_by_group(rows, out_dir)  # replaces the earlier run's files
+    run_dir = output.current(out_dir)["run_dir"]
     groups = totals.collect()
     assert sum(g["lines"] for g in groups) == rows.count()
     files = [f for f in output.list_files(f"{run_dir}/text", ".txt") if "/part-" not in f]
