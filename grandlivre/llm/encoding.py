@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: A worker forgets its words beyond this many, which bounds its memory.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 # \x1c-\x1f are white space to Python alone, not to tokenizers.
 _CUT = re.compile(r" ?(?:\S|[\x1c-\x1f])+|(?:(?![\x1c-\x1f])\s)+(?!\S|[\x1c-\x1f])|(?:(?![\x1c-\x1f])\s)+")
 _FAST_CUT = re.compile(r" ?\S+|\s+(?!\S)|\s+")
