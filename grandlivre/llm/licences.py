@@ -55,6 +55,11 @@ def pairs(found: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(found, 1, F.size(found) - 1), F.slice(found, 2, F.size(found)), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def once(value: Column) -> Column:
+    """The value as a row of its own, so that Spark doesn't work it out again for each use."""
+    return F.explode(F.array(value))
+
+
 def licence_statements(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Lines and whole documents that state a licence.
 
@@ -76,8 +81,8 @@ def licence_statements(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = F.split(text_of(docs), "\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array(text_of(docs)), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
     longest = max(len(text.split()) for _, text in TEMPLATES)
-    unit = docs.select("doc_id", F.posexplode(units).alias("line", "unit")).select("doc_id", "line", words(F.col("unit")).alias("w"))
-    sized = unit.where(F.size("w") >= 2).select("doc_id", "line", pairs(F.col("w")).alias("ours")).withColumn("n", F.size("ours")).where(F.col("n") <= wide * longest)
+    unit = docs.select("doc_id", F.posexplode(units).alias("line", "unit")).select("doc_id", "line", once(words(F.col("unit"))).alias("w"))
+    sized = unit.where(F.size("w") >= 2).select("doc_id", "line", once(pairs(F.col("w"))).alias("ours")).withColumn("n", F.size("ours")).where(F.col("n") <= wide * longest)
     dice = 2 * F.size(F.array_intersect("ours", "theirs")) / (F.col("n") + F.col("m"))
     found = sized.join(F.broadcast(templates), "n").select("doc_id", "line", "licence", dice.alias("dice")).where(F.col("dice") >= threshold)
     best = F.min(F.struct((-F.col("dice")).alias("d"), "licence")).alias("best")
