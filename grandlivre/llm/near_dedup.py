@@ -8,10 +8,11 @@ falls below a chosen miss probability. The full sets decide on the rest.
 
 A bucket is first compared with one random member, which joins groups of copies
 with few pairs. What can still be linked across components is found without
-looking at all pairs: each bucket takes the member with most links as its hub.
-If x is linked with y but not with the hub, then x and y share a known number of
-shingles that the hub lacks. One of them is among the rarest of x's, which alone
-are looked up in the other members.
+looking at all pairs: each bucket takes the member with most links as its hub,
+and every member is described by its marks, the shingles in which it differs from
+the hub. Two members differ in exactly the marks that only one of them has. If one
+of them isn't linked with the hub, a link between them needs a known number of
+common marks, so only members that share one of their rarest marks are compared.
 """
 
 from __future__ import annotations
@@ -148,23 +149,24 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, miss: float = 1e-6) ->
     hubs = placed.groupBy("bucket").agg(F.max(F.struct("degree", F.xxhash64("id").alias("h"), "id", "c")).alias("top")).select("bucket", F.col("top.id").alias("hub"), F.col("top.c").alias("hc"))
     stars = placed.join(hubs, "bucket").where("id != hub").select("hub", "id", "n_shingles", "c", (F.col("c") != F.col("hc")).alias("apart")).distinct()
     stars = written(stars, "stars")
-    undecided = stars.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("any"), F.min("n_shingles").alias("fewest")).where("n > 1 AND any").select("hub", "fewest")
+    undecided = stars.groupBy("hub").agg(F.max("apart").alias("any")).where("any").select("hub")
     stars = written(stars.join(undecided, "hub"), "undecided")
     sets = sets_of(stars.select("id").union(stars.select("hub")))
+    # What tells a member from its hub: shingles of its own, and those of the hub that it lacks.
     own = stars.join(sets.select("id", F.col("shingles").alias("x")), "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("y")), "hub")
-    own = own.withColumn("beyond", F.array_except("x", "y"))
-    # A link takes this many shared shingles at least; those that x shares with the hub can't be more of them.
-    least = F.ceil(threshold * (F.size("x") + F.col("fewest")) / (100 + threshold)) - (F.size("x") - F.size("beyond"))
-    # Where the bound says nothing, x is looked up by a mark that all members have.
-    marked = F.array_append("beyond", F.lit(0).cast("long"))
-    own = own.select(F.explode(marked).alias("shingle"), "hub", "id", "n_shingles", "c", "apart", (F.size("beyond") - least + 1).alias("looked_up"))
-    own = written(own, "beyond")
-    common = own.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"))
-    rarest = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.col("shingle") == 0, "n", "shingle"))
-    apart = own.where("apart").join(common, ["hub", "shingle"]).withColumn("rank", rarest).where("rank <= looked_up AND n > 1")
-    apart = apart.select("shingle", "hub", F.col("id").alias("p"), F.col("n_shingles").alias("pn"), F.col("c").alias("pc"))
-    across = own.join(apart, ["hub", "shingle"]).where(F.col("c") != F.col("pc")).where(near_size(F.col("n_shingles"), F.col("pn"))).select(*pair).distinct()
-    with_hub = stars.where("apart").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    marks = F.concat(F.array_except("x", "y"), F.transform(F.array_except("y", "x"), lambda s: F.xxhash64(s)))
+    own = own.select("hub", "id", "n_shingles", "c", "apart", marks.alias("marks"), F.size("y").alias("hub_size"))
+    slack = (100 + threshold) * F.size("marks") - (100 - threshold) * F.col("n_shingles")
+    own = own.withColumn("slack", slack).withColumn("far", F.col("apart") & (F.col("slack") > (100 - threshold) * F.col("hub_size")))
+    own = written(own.select("hub", "id", "n_shingles", "c", "apart", "far", "slack", F.explode_outer("marks").alias("mark")), "marks")
+    common = own.groupBy("hub", "mark").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("any")).where("n > 1 AND any").select("hub", "mark", "n")
+    # A pair whose first common mark, by rarity, has few marks left behind it can't have enough in common.
+    left = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.desc("n"), "mark"))
+    ranked = written(own.join(common, ["hub", "mark"]).withColumn("left", left), "ranked")
+    far = ranked.where("far").select("hub", "mark", F.col("id").alias("p"), F.col("n_shingles").alias("pn"), F.col("c").alias("pc"), F.col("slack").alias("ps"), F.col("left").alias("pl"))
+    enough = 2 * (100 + threshold) * F.least("left", "pl") >= F.col("slack") + F.col("ps")
+    across = ranked.join(far, ["hub", "mark"]).where(F.col("c") != F.col("pc")).where(near_size(F.col("n_shingles"), F.col("pn"))).where(enough).select(*pair).distinct()
+    with_hub = own.where("apart AND NOT far").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     across = across.unionByName(with_hub).distinct()
     group = components(edges.unionByName(links(across)).distinct().checkpoint()).select(F.col("node").alias("id"), "component_id")
 

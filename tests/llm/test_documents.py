@@ -123,6 +123,28 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {d: (r["n_shingles"], r["component_id"], r["kept"]) for d, r in found.items()} == {d: (len(sets[d]), part[d], part[d] == d) for d in sets}
 
 
+def test_near_duplicates_within_one_large_family(spark):
+    """Invented variants of one short text: many are too far from most others, and links run across them."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(70)]
+    texts = []
+    for _ in range(160):
+        words = list(base)
+        for _ in range(rng.randint(1, 5)):
+            words[rng.randrange(70)] = rng.choice("abc")
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(66)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                x, y = sorted((group[a], group[b]))
+                group = [x if g == y else g for g in group]
+    found = by_id(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[k]["component_id"] for k in range(len(texts))] == group
+    assert len(set(group)) > 5
+
+
 def test_components_of_a_long_chain(spark):
     ready(spark)
     chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
