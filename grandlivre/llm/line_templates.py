@@ -84,7 +84,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int =
     stays = lambda x: (n_tokens(masked(x)) < min_tokens) | ~F.array_contains("gone", form(masked(x)))
     kept = F.when(F.col("gone").isNull(), lines).otherwise(F.filter(lines, stays))
     others = [c for c in docs.columns if c not in ("n_lines", "dropped_lines", "text")]
-    joined = docs.join(gone, docs["doc_id"] == F.col("gone_id"), "left")
+    # Merged at every size: the texts are dealt out once, and the cost follows the input.
+    joined = docs.join(gone.hint("merge"), docs["doc_id"] == F.col("gone_id"), "left")
     # Exploding one array makes Spark work out the kept lines once, whatever later steps ask of them.
     result = joined.select(*others, "text", F.size(lines).alias("n_lines"), F.explode(F.array(kept)).alias("kept_lines"))
     text = F.when(F.size("kept_lines") < F.col("n_lines"), F.array_join("kept_lines", "\n")).otherwise(F.col("text"))
