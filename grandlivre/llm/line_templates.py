@@ -38,19 +38,18 @@ def leaf(line: Column, depth: int) -> Column:
     return F.xxhash64(n_tokens(line), F.substring_index(line, " ", depth))
 
 
-def recurring_forms(lines: DataFrame, keyed: DataFrame, min_docs: int, depth: int, alike: float) -> DataFrame:
+def recurring_forms(lines: DataFrame, min_docs: int, alike: float) -> DataFrame:
     """Forms of lines to drop, and the first document of each one's template.
 
-    ``lines`` has doc_id and the masked line, each pair once; ``keyed`` has their forms and leaves.
+    ``lines`` has doc_id and the masked line, each pair once, with its form and leaf.
     """
-    forms = written(keyed.groupBy("form", "leaf").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")), "forms")
+    forms = written(lines.groupBy("form", "leaf").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")), "forms")
     same = forms.where(F.col("n") >= min_docs).select("form", "first")
 
     # Leaves whose other lines are enough documents together may hold a template with more variable fields.
     rest = forms.where(F.col("n") < min_docs)
     full = written(rest.groupBy("leaf").agg(F.sum("n").alias("total")).where(F.col("total") >= min_docs), "leaves")
-    loose = lines.withColumn("leaf", leaf(F.col("line"), depth)).join(full, "leaf").withColumn("form", form(F.col("line")))
-    loose = written(loose.join(same.select("form"), "form", "left_anti"), "loose")
+    loose = written(lines.join(full, "leaf").join(same.select("form"), "form", "left_anti"), "loose")
     tokens = loose.select("leaf", "form", "doc_id", F.posexplode(F.split("line", " ")).alias("at", "token"))
     common = tokens.groupBy("leaf", "at", "token").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf", "at").agg(F.max_by("token", F.struct("n", "token")).alias("usual"))
     fit = F.avg((F.col("token") == F.col("usual")).cast("double"))
@@ -76,12 +75,12 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_tokens: int =
     lines = F.split(text_of(docs), "\n")
     long_lines = F.filter(F.transform(lines, masked), lambda x: n_tokens(x) >= min_tokens)
     each = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(long_lines)).alias("line"))
-    keyed = written(each.select("doc_id", form(F.col("line")).alias("form"), leaf(F.col("line"), depth).alias("leaf")), "lines")
-    dropped = written(recurring_forms(each, keyed, min_docs, depth, alike), "recurring")
+    keyed = written(each.select("doc_id", "line", form(F.col("line")).alias("form"), leaf(F.col("line"), depth).alias("leaf")), "lines")
+    dropped = written(recurring_forms(keyed, min_docs, alike), "recurring")
     hits = keyed.select("doc_id", "form").join(dropped, "form").where(F.col("doc_id") != F.col("first"))
     gone = written(hits.groupBy("doc_id").agg(F.collect_set("form").alias("gone")).withColumnRenamed("doc_id", "gone_id"), "gone")
 
-    stays = lambda x: (n_tokens(masked(x)) < min_tokens) | ~F.array_contains("gone", form(masked(x)))
+    stays = lambda x: ~F.array_contains("gone", form(masked(x)))
     kept = F.when(F.col("gone").isNull(), lines).otherwise(F.filter(lines, stays))
     others = [c for c in docs.columns if c not in ("n_lines", "dropped_lines", "text")]
     # Merged at every size: the texts are dealt out once, and the cost follows the input.
