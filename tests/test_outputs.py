@@ -106,6 +106,29 @@ def test_store_merge_supersedes_parked_and_is_idempotent(spark, tiny):
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
 
 
+def test_store_merge_of_changed_lines(spark, tiny):
+    """Lines sent again with another document number or without an amount, and a number that cleaning changes."""
+    inputs = read_inputs(spark, tiny)
+    accounts = inputs.masters.accounts
+    store = AuditLineStore(fresh_dir(), buckets=8)
+
+    def lines(posted, parked):
+        return core_lines(accounts)(posted, parked).withColumn("EcritureNum", F.regexp_replace("EcritureNum", "&", " ET "))
+
+    third = F.col("line_id") % 3
+    parked = inputs.parked.withColumn("doc_number", F.when(third == 0, "&").otherwise(F.col("doc_number")))
+    store.merge(inputs.posted, parked, lines)
+    changed = inputs.posted.withColumn("doc_number", F.when(third == 0, "&").otherwise(F.col("doc_number")))
+    changed = changed.withColumn("amount", F.when(third != 1, F.col("amount")))
+    store.merge(changed, parked.where(F.lit(False)), lines)
+    got = store.read(spark)
+    assert got.count() == got.select("source", "line_id").distinct().count()
+    assert got.where("source = 'parked' AND EcritureNum = ' ET '").count() == 0
+    expected = lines(changed, parked.where(F.lit(False)))
+    posted = got.where("source = 'posted'").select(*expected.columns)
+    assert expected.count() > 0 and posted.exceptAll(expected).count() == 0 and expected.exceptAll(posted).count() == 0
+
+
 def test_full_profile_laws(spark, sf001):
     full = queries.audit_file_full(spark, sf001)
     core = queries.audit_lines_core(spark, sf001)
