@@ -78,11 +78,14 @@ def licence_statements(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Each template is joined by the sizes that can reach the threshold with it.
     sizes = F.sequence(F.ceil(F.col("m") / wide).cast("int"), F.floor(F.col("m") * wide).cast("int"))
     templates = templates.withColumn("n", F.explode(sizes))
-    lines = F.split(text_of(docs), "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(text_of(docs)), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
     longest = max(len(text.split()) for _, text in TEMPLATES)
-    unit = docs.select("doc_id", F.posexplode(units).alias("line", "unit")).select("doc_id", "line", once(words(F.col("unit"))).alias("w"))
-    sized = unit.where(F.size("w") >= 2).select("doc_id", "line", once(pairs(F.col("w"))).alias("ours")).withColumn("n", F.size("ours")).where(F.col("n") <= wide * longest)
+    # Line breaks part words, so the words of a document are those of its lines.
+    lines = docs.select("doc_id", once(F.transform(F.split(text_of(docs), "\n"), words)).alias("lines"))
+    whole = F.when(F.size("lines") > 1, F.flatten("lines")).otherwise(F.array().cast("array<string>"))
+    unit = lines.select("doc_id", F.posexplode(F.concat(F.array(whole), F.col("lines"))).alias("line", "w")).where(F.size("w") >= 2)
+    # Each further distinct word starts or ends a further distinct pair, so these texts are too long for any template.
+    unit = unit.where(F.size(F.array_distinct("w")) - 1 <= wide * longest)
+    sized = unit.select("doc_id", "line", once(pairs(F.col("w"))).alias("ours")).withColumn("n", F.size("ours")).where(F.col("n") <= wide * longest)
     dice = 2 * F.size(F.array_intersect("ours", "theirs")) / (F.col("n") + F.col("m"))
     found = sized.join(F.broadcast(templates), "n").select("doc_id", "line", "licence", dice.alias("dice")).where(F.col("dice") >= threshold)
     best = F.min(F.struct((-F.col("dice")).alias("d"), "licence")).alias("best")
