@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from grandlivre.session import ensure_checkpoint_dir, ship_package
 
 
+#: Rows that a Python worker gets at once. Both sides hold a batch in memory, and texts may be long.
+BATCH_ROWS = 1_000
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def ready(spark: SparkSession) -> None:
-    """Make Python workers able to import this package, and set up the shared folder."""
+    """Make Python workers able to import this package, set up the shared folder, keep batches of texts small."""
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
