@@ -6,33 +6,38 @@ weights depend on how often the context was seen; expectation-maximisation
 learns them on held-out counts, that is on documents whose own words are
 deleted from the counts for this purpose.
 
-N-grams count as such from a relative frequency of ``FLOOR`` on, so there are at
-most 1 / ``FLOOR`` of each order and every task can hold them. All rarer words
-keep their exact counts, which are joined to the documents by word. No such
-word is frequent, so this join has no hot key.
+Every n-gram keeps its exact count, however rare. Texts are dealt out in blocks of
+a few megabytes. A block sends its distinct n-grams, sorted by hash, to the parts
+of the hash range and gets their counts in all texts back in the same order. A
+part receives each n-gram at most once per block, so there are no hot keys. Each
+order is counted on its own, so only one order's n-grams are on the move at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandlivre.llm.arrow_text import mix, slices, word_hashes
+from grandlivre.llm.arrow_text import mix, utf8, word_hashes
 from grandlivre.llm.tables import ready, written
 
-FLOOR = 1e-6
 END = np.uint64(0x5851F42D4C957F2D)
 #: Contexts are put into buckets by how often they occur in a million tokens.
 _EDGES = np.array([3, 10, 30, 100, 300, 1000, 10000], float)
 _BUCKETS = len(_EDGES) + 1
 _STEPS = 5  # of a probability's logarithm in the held-out counts, per factor of ten
 _NEVER = 63
-_SLICE = 4 << 20
+#: Bytes of text in a block, and n-grams in a part of the hash range, about.
+_BLOCK = 4 << 20
+_PART = 4 << 20
+_LEAST_PARTS = 256
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,48 +61,38 @@ def followed(history: np.ndarray, t: np.ndarray) -> np.ndarray:
     return mix(history * np.uint64(5) + t)
 
 
-def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Values of the wanted keys, 0 for those that aren't there; ``keys`` are sorted."""
-    if len(keys) == 0:
-        return np.zeros(len(wanted), values.dtype)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
+def text_tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return tokens(*utf8(pa.concat_arrays([c.cast(pa.large_string()) for c in texts.chunks])))
 
 
-@dataclass
-class Grams:
-    """Frequent n-grams of one order with their counts, and the totals of their contexts; both sorted by hash."""
+def grams(t: np.ndarray, begin: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the n-gram that ends at each token."""
+    return t if n == 1 else followed(histories(t, begin, n), t)
 
-    keys: np.ndarray
-    n: np.ndarray
-    contexts: np.ndarray
-    context_n: np.ndarray
 
-    @classmethod
-    def of(cls, keys: np.ndarray, contexts: np.ndarray, n: np.ndarray) -> Grams:
-        order = np.argsort(keys)
-        distinct, at = np.unique(contexts, return_inverse=True)
-        return cls(keys[order], n[order], distinct, np.bincount(at, n, len(distinct)).astype(np.int64))
+def planes(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes in front, then all second bytes and so on, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-@dataclass
-class Model:
-    """Counts of frequent words and n-grams (orders 2 and up) among ``total`` tokens."""
+def unplaned(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
-    total: int
-    words: Grams
-    orders: list[Grams]
 
-    def estimates(self, t: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token its context's bucket, and a maximum-likelihood estimate for each order from 2 up."""
-        bucket = np.zeros(len(t), np.int64)
-        chance = np.zeros((len(self.orders), len(t)))
-        for k, grams in enumerate(self.orders):
-            history = histories(t, begin, k + 2)
-            seen = lookup(grams.contexts, grams.context_n, history)
-            chance[k] = lookup(grams.keys, grams.n, followed(history, t)) / np.maximum(seen, 1)
-            bucket = np.where(seen > 0, 1 + k * _BUCKETS + np.digitize(seen * 1e6 / max(self.total, 1), _EDGES), bucket)
-        return bucket, chance
+def estimates(counts: np.ndarray, begin: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token its context's bucket, and a maximum-likelihood estimate for each order from 2 up.
+
+    ``counts`` has those of the n-grams that end at each token, by order.
+    """
+    bucket = np.zeros(counts.shape[1], np.int64)
+    chance = np.zeros((len(counts) - 1, counts.shape[1]))
+    for k in range(len(counts) - 1):
+        # A context occurs as often as the n-gram it is; before a text stand ends, one for each text.
+        seen = np.roll(counts[k], 1)
+        seen[begin[:-1]] = counts[0][begin[1:] - 1]
+        chance[k] = counts[k + 1] / np.maximum(seen, 1)
+        bucket = np.where(seen > 0, 1 + k * _BUCKETS + np.digitize(seen * 1e6 / max(total, 1), _EDGES), bucket)
+    return bucket, chance
 
 
 def steps(chance: np.ndarray) -> np.ndarray:
@@ -127,38 +122,72 @@ def learn_weights(cells: np.ndarray, n: np.ndarray, orders: int, unseen: float,
     return weights
 
 
-def count_grams(texts: DataFrame, order: int, tune: int, smaller: Model | None) -> DataFrame:
-    """How often each n-gram of an order occurs, in all and in the tuning fold; only those made of frequent parts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            folds = np.array(batch.column(0).to_pylist(), np.int64)
-            for row, end, data, starts in slices(batch.column(1), _SLICE):
-                t, begin = tokens(data, starts)
-                tuned = np.repeat(folds[row:end] == tune, np.diff(begin))
-                history = histories(t, begin, order)
-                keys = t if order == 1 else followed(history, t)
-                if smaller:
-                    part = smaller.orders[-1] if smaller.orders else smaller.words
-                    shorter = followed(histories(t, begin, order - 1), t) if order > 2 else t
-                    keep = lookup(part.keys, part.n, shorter) > 0
-                    keys, history, tuned = keys[keep], history[keep], tuned[keep]
-                distinct, at, of = np.unique(keys, return_index=True, return_inverse=True)
-                n, held = np.bincount(of, minlength=len(distinct)), np.bincount(of, tuned, len(distinct)).astype(np.int64)
-                columns = [distinct.view(np.int64), history[at].view(np.int64), n, held]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "context", "n", "tuned"])
-
-    found = texts.mapInArrow(count, "key long, context long, n long, tuned long")
-    return found.groupBy("key").agg(F.min("context").alias("context"), F.sum("n").alias("n"), F.sum("tuned").alias("tuned"))
-
-
-def frequent(counts: DataFrame, least: float) -> tuple[Grams, Grams]:
-    """The n-grams that occur ``least`` times, at most 1 / ``FLOOR`` of them: with all counts, and without the tuning fold's."""
-    table = counts.where(F.col("n") >= least).toArrow()
-    key, context, n, tuned = (table.column(c).to_numpy() for c in ("key", "context", "n", "tuned"))
-    key, context = key.astype(np.int64).view(np.uint64), context.astype(np.int64).view(np.uint64)
-    n, tuned = n.astype(np.int64), tuned.astype(np.int64)
-    return Grams.of(key, context, n), Grams.of(key, context, n - tuned)
+def count_grams(texts: DataFrame, order: int, parts: int, held_out: int, tune: int) -> DataFrame:
+    """For each block and part of the hash range, the counts of the block's n-grams of an order, sorted by their hashes.
+
+    ``n`` counts all training texts, ``tuned`` those of the tuning fold (for its own blocks only). One row of each
+    part also says how many n-grams it knows, and how often they occur in all and in the tuning fold.
+    """
+
+    def send(rows: pa.Table) -> pa.Table:
+        keys, n = np.unique(grams(*text_tokens(rows.column("text")), order), return_counts=True)
+        part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        there, first = np.unique(part, return_index=True)
+        edges = [*first.tolist(), len(keys)]
+        cut = list(zip(edges, edges[1:]))
+        deltas = [planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cut]
+        same = [pa.array(np.full(len(cut), rows.column(c)[0].as_py())) for c in ("block", "fold")]
+        return pa.table([*same, pa.array(there), pa.array(deltas, pa.binary()), pa.array([planes(n[a:b]) for a, b in cut], pa.binary())], ["block", "fold", "part", "keys", "n"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        folds = rows.column("fold").to_numpy()
+        keys = [np.cumsum(unplaned(x), dtype=np.uint64) for x in rows.column("keys").to_pylist()]
+        edges = np.cumsum([0, *map(len, keys)])
+        n = np.concatenate([unplaned(x) for x in rows.column("n").to_pylist()]).astype(np.int64)
+        fold = np.repeat(folds, np.diff(edges))
+        distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
+        total, tuned = (np.bincount(of, np.where(x, n, 0), len(distinct)).astype(np.int64) for x in (fold != held_out, fold == tune))
+        sums = [np.count_nonzero(total), total.sum(), tuned.sum()]
+        mine = [of[a:b] for a, b in zip(edges, edges[1:])]
+        return pa.table(
+            [
+                rows.column("block"),
+                rows.column("part"),
+                pa.array([planes(total[x]) for x in mine], pa.binary()),
+                pa.array([planes(tuned[x]) if f == tune else None for x, f in zip(mine, folds)], pa.binary()),
+                *(pa.array([int(x)] + [0] * (len(mine) - 1), pa.int64()) for x in sums),
+            ],
+            ["block", "part", "n", "tuned", "known", "total", "tuned_total"],
+        )
+
+    sent = texts.groupBy("block").applyInArrow(send, "block long, fold long, part long, keys binary, n binary")
+    return sent.groupBy("part").applyInArrow(count, "block long, part long, n binary, tuned binary, known long, total long, tuned_total long")
+
+
+def counted(rows: pa.Table, counts: pa.Table, order: int, deleted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the n-grams that end at each token of a block, by order, and where each text begins; without the tuning fold's if ``deleted``."""
+    t, begin = text_tokens(rows.column("text"))
+    counts = counts.sort_by([("order", "ascending"), ("part", "ascending")])
+    orders = counts.column("order").to_numpy()
+    out = np.zeros((order, len(t)), np.int64)
+    for k in range(order):
+        mine = counts.slice(np.searchsorted(orders, k + 1), np.count_nonzero(orders == k + 1))
+        n = np.concatenate([unplaned(x) for x in mine.column("n").to_pylist()]).astype(np.int64)
+        if deleted:
+            n -= np.concatenate([unplaned(x) for x in mine.column("tuned").to_pylist()]).astype(np.int64)
+        out[k] = n[np.unique(grams(t, begin, k + 1), return_inverse=True)[1]]
+    return out, begin
+
+
+@contextmanager
+def shuffles_cleaned(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query that runs inside as soon as it ends."""
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
 
 
 def fold_of(key: Column, folds: int) -> Column:
@@ -178,83 +207,43 @@ def score_documents(docs: DataFrame, order: int = 3, folds: int = 7, held_out: i
     and score. A null or empty text is its end alone, a null doc_id counts as an
     empty one for the folds, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    ready(spark)
-    texts = docs.select(fold_of(F.col("doc_id"), folds).alias("fold"), F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long"))
-    training = texts.where(F.col("fold") != held_out).select("fold", "text")
-
-    words = written(count_grams(training, 1, tune, None).drop("context"), "words")
-    total, tuned_total, known = (int(x or 0) for x in words.agg(F.sum("n"), F.sum("tuned"), F.count(F.lit(1))).first())
-    least = max(1.0, FLOOR * total)
-    pair = frequent(words.withColumn("context", F.lit(0).cast("long")), least)
-    full, deleted = Model(total, pair[0], []), Model(total - tuned_total, pair[1], [])
-    for n in range(2, order + 1):
-        pair = frequent(count_grams(training, n, tune, full), least)
-        full, deleted = Model(full.total, full.words, [*full.orders, pair[0]]), Model(deleted.total, deleted.words, [*deleted.orders, pair[1]])
+    ready(docs.sparkSession)
+    texts = docs.select(fold_of(F.col("doc_id"), folds).cast("long").alias("fold"), F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A row's block depends on its content alone, so it is the same each time the rows are read.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // (folds * _BLOCK))) * folds + F.col("fold")
+    texts = texts.withColumn("block", block)
+    # A word and the space behind it have about six bytes.
+    parts = max(_LEAST_PARTS, size // (6 * _PART))
+    with shuffles_cleaned(docs.sparkSession):
+        tables = [written(count_grams(texts, n, parts, held_out, tune), "counts") for n in range(1, order + 1)]
+    known, total, tuned_total = (int(x or 0) for x in tables[0].agg(F.sum("known"), F.sum("total"), F.sum("tuned_total")).first())
+    counts = reduce(DataFrame.unionByName, [x.select("block", F.lit(n).alias("order"), "part", "n", "tuned") for n, x in enumerate(tables, 1)])
     orders = order - 1
     unseen = 1 / (known + 1)
 
-    def held_out_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Tokens of the tuning fold by cell; those of rarer words lack the word's own probability and name the word."""
-        for batch in batches:
-            for _, _, data, starts in slices(batch.column(1), _SLICE):
-                t, begin = tokens(data, starts)
-                bucket, chance = deleted.estimates(t, begin)
-                cell = bucket << (6 * (orders + 1))
-                for k in range(orders):
-                    cell |= steps(chance[k]) << (6 * k)
-                common = lookup(full.words.keys, full.words.n, t) > 0
-                alone = steps(lookup(deleted.words.keys, deleted.words.n, t) / max(deleted.total, 1))
-                cell = np.where(common, cell | (alone << (6 * orders)), cell)
-                distinct, n = np.unique(np.stack([np.where(common, 0, t.view(np.int64)), cell]), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct[0]), pa.array(distinct[1]), pa.array(n)], names=["word", "cell", "seen"])
-
-    cells = training.where(F.col("fold") == tune).mapInArrow(held_out_cells, "word long, cell long, seen long").groupBy("word", "cell").agg(F.sum("seen").alias("seen"))
-    left = F.col("n") - F.col("tuned")
-    step = F.when(left > 0, F.least(F.round(-F.log10(left / F.lit(float(max(deleted.total, 1)))) * _STEPS).cast("long"), F.lit(_NEVER - 1))).otherwise(_NEVER)
-    placed = cells.join(words, cells["word"] == words["key"], "left").select(F.when(F.col("word") == 0, F.col("cell")).otherwise(F.col("cell").bitwiseOR(F.shiftleft(step.cast("long"), 6 * orders))).alias("cell"), "seen")
+    def held_out_cells(rows: pa.Table, found: pa.Table) -> pa.Table:
+        """Tokens of the tuning fold by cell."""
+        n, begin = counted(rows, found, order, deleted=True)
+        bucket, chance = estimates(n, begin, total - tuned_total)
+        cell = bucket << (6 * (orders + 1))
+        for k, p in enumerate([*chance, n[0] / max(total - tuned_total, 1)]):
+            cell |= steps(p) << (6 * k)
+        distinct, seen = np.unique(cell, return_counts=True)
+        return pa.table([pa.array(distinct), pa.array(seen)], ["cell", "seen"])
+
+    tuning = texts.where(F.col("fold") == tune).groupBy("block").cogroup(counts.where("tuned IS NOT NULL").groupBy("block"))
     # As many rows as there are combinations of rounded probabilities.
-    held = placed.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
+    held = tuning.applyInArrow(held_out_cells, "cell long, seen long").groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
     weights = learn_weights(held.column("cell").to_numpy().astype(np.int64), held.column("seen").to_numpy().astype(float), orders, unseen)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text with the sums over its frequent words, and one for each rarer word by bucket."""
-        names = ["row", "word", "bucket", "n", "base", "score", "doc_id", "fold"]
-        for batch in batches:
-            for row, end, data, starts in slices(batch.column(1), _SLICE):
-                t, begin = tokens(data, starts)
-                bucket, chance = full.estimates(t, begin)
-                own = lookup(full.words.keys, full.words.n, t)
-                w = weights[bucket]
-                p = (w[:, :orders] * chance.T).sum(axis=1) + w[:, orders] * own / max(total, 1) + w[:, orders + 1] * unseen
-                common = own > 0
-                sums = [np.add.reduceat(np.where(common, x, 0), begin[:-1]) for x in (np.ones(len(t), np.int64), np.log10((own + 1) / (total + known + 1)), np.log10(p))]
-                ids, count = batch.column(3)[row:end], end - row
-                yield pa.RecordBatch.from_arrays([ids, ids, pa.array(np.full(count, -1, np.int32)), *map(pa.array, sums), batch.column(2)[row:end], batch.column(0)[row:end]], names=names)
-                rare = np.flatnonzero(~common)
-                rows = ids.to_numpy()[np.repeat(np.arange(count), np.diff(begin))[rare]]
-                nothing, zero = pa.nulls(len(rare), pa.int64()), pa.array(np.zeros(len(rare)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), pa.array(t[rare].view(np.int64)), pa.array(bucket[rare].astype(np.int32)), pa.array(np.ones(len(rare), np.int64)), zero, zero, nothing, nothing.cast(pa.int32())],
-                    names=names,
-                )
-
-    numbered = texts.select("fold", "text", "doc_id", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.mapInArrow(score, "row long, word long, bucket int, n long, base double, score double, doc_id long, fold int")
-    mine = F.col("bucket") < 0
-    count = F.coalesce(F.col("count"), F.lit(0))
-    weight = lambda k: F.element_at(F.array(*(F.lit(float(x)) for x in weights[:, k])), F.col("bucket") + 1)
-    alone = F.log10(weight(orders) * count / float(max(total, 1)) + weight(orders + 1) * unseen)
-    joined = parts.join(words.select("key", F.col("n").alias("count")), (F.col("word") == F.col("key")) & ~mine, "left")
-    return (
-        joined.groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("fold").alias("fold"),
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(mine | (count > 0), F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.when(mine, F.col("base")).otherwise(F.log10((count + 1) / float(total + known + 1)))).alias("base_score"),
-            F.sum(F.when(mine, F.col("score")).otherwise(alone)).alias("score"),
-        )
-        .select("doc_id", (F.col("fold") == held_out).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
-    )
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        n, begin = counted(rows, found, order)
+        bucket, chance = estimates(n, begin, total)
+        w = weights[bucket]
+        p = (w[:, :orders] * chance.T).sum(axis=1) + w[:, orders] * n[0] / max(total, 1) + w[:, orders + 1] * unseen
+        sums = [np.add.reduceat(x, begin[:-1]) for x in ((n[0] > 0).astype(np.int64), np.log10((n[0] + 1) / (total + known + 1)), np.log10(p))]
+        return pa.table([rows.column("doc_id"), rows.column("fold"), pa.array(np.diff(begin)), *map(pa.array, sums)], ["doc_id", "fold", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = texts.groupBy("block").cogroup(counts.drop("tuned").groupBy("block")).applyInArrow(score, "doc_id long, fold long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", (F.col("fold") == held_out).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -228,6 +228,16 @@ def test_scores_beat_single_words(docs, rows):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_scores_use_rare_word_sequences(spark):
+    """Invented sentences that occur twice each among 2.5 million tokens."""
+    sentences = [" ".join(f"w{k}x{j}" for j in range(20)) for k in range(150)]
+    rows = [(k, sentences[k // 2]) for k in range(300)] + [(1000 + k, "a " * 100_000) for k in range(30)]
+    found = by_id(score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)))
+    held = [found[k] for k in range(300) if found[k]["held_out"] and found[k]["n_known"] == 21]
+    assert found[0]["train_tokens"] > 2_000_000 and len(held) > 10
+    assert all(r["score"] > r["base_score"] / 3 for r in held)
+
+
 @pytest.mark.parametrize("operator", [pack, exact_duplicates, near_duplicates, token_counts, identify, licence_statements, drop_recurring_lines, score_documents])
 def test_odd_rows_and_empty_tables(operator, odd_docs, empty):
     assert operator(empty).count() == 0
