@@ -1,37 +1,39 @@
 """Pack documents into training sequences of a fixed length, with little padding.
 
 Documents are tokenised whole; only those longer than a sequence are cut.
-Pieces that fill a sequence are done at once. The others are packed best-fit
-within many small groups; each group emits its nearly full bins, and the
-underfull ones become the items of the next round, in which several groups
-merge. Every round works on a small share of the previous one, so no task
-ever holds more than a few groups' leftovers.
+Best-fit packing only needs to know how many pieces have each length, so it is
+planned for all documents at once on these few counts. Each piece then finds its
+sequence by its number among the pieces of its length. No task ever holds more
+than a batch of pieces, however many have the same length.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandlivre.llm.encoding import default_tokenizer, encoder
 from grandlivre.llm.tables import ready, written
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_ITEM = "array<struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>>"
 
 
 def tokenised_pieces(docs: DataFrame, length: int, tokenizer: str, end_id: int) -> DataFrame:
-    """One row per piece: where it starts in its document, its length and the CRC-32 of its ids."""
+    """One row per piece: where it starts in its document, its length and the CRC-32 of its ids.
+
+    ``number`` counts the pieces of each length within a ``task``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
+        task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -40,89 +42,72 @@ def tokenised_pieces(docs: DataFrame, length: int, tokenizer: str, end_id: int)
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     first = len(ids) % length or length
                     edges = [0, *range(first, len(ids) + 1, length)]
-                    rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                    for k, (a, b) in enumerate(zip(edges, edges[1:])):
+                        rows.append((doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a]))
+                        seen[b - a] += 1
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"]
+                kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE)
-
-
-def best_fit(sizes: list[int], room: int) -> list[list[int]]:
-    """Put items, largest first, into the fullest bin that still takes them; bins as lists of item numbers."""
-    bins: list[list[int]] = []
-    open_bins: list[tuple[int, int]] = []  # room left, bin
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        at = bisect_left(open_bins, (sizes[item], -1))
-        if at < len(open_bins):
-            left, b = open_bins.pop(at)
-            bins[b].append(item)
-        else:
-            left, b = room, len(bins)
-            bins.append([item])
-        if left > sizes[item]:
-            insort(open_bins, (left - sizes[item], b))
-    return bins
-
-
-def joined(parts: list) -> list[dict]:
-    """The pieces of several bins as those of one, each placed behind the one before."""
-    out, at = [], 0
-    for part in parts:
-        for piece in part:
-            out.append({**piece, "offset": at})
-            at += piece["length"]
-    return out
-
-
-def merger(length: int, target: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Packs one group's bins into new ones; those filled to ``target`` are done."""
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes, items = rows["filled"].tolist(), rows["items"].tolist()
-        bins = best_fit(sizes, length)
-        frame = pd.DataFrame({"filled": [sum(sizes[i] for i in b) for b in bins], "items": [joined([items[i] for i in b]) for b in bins]})
-        return frame.assign(team=rows["team"].iloc[0], done=frame["filled"] >= target)[["team", "filled", "items", "done"]]
-
-    return merge
-
-
-def pack(
-    docs: DataFrame,
-    length: int = 1024,
-    tokenizer: str | None = None,
-    end_id: int = 2,
-    group_items: int = 20_000,
-    fan_in: int = 8,
-    full: float = 0.995,
-) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, f"{PIECE}, task long, number long")
+
+
+def best_fit_plan(counts: dict[int, int], room: int) -> np.ndarray:
+    """Best-fit packing, largest pieces first, of ``counts[length]`` pieces of each length.
+
+    Each row of the result places a run of pieces of one length: length, number of the first piece, first sequence,
+    pieces in each sequence, offset of the first of them. Sequences that are filled alike are handled together, so
+    the number of rows depends on ``room`` and not on the number of pieces.
+    """
+    plan = []
+    alike = defaultdict(list)  # by room left: first sequence and number of sequences
+    sequences = 0
+    for length in sorted(counts, reverse=True):
+        at, count = 0, counts[length]
+        left = length
+        while at < count:
+            while left < room and not alike[left]:
+                left += 1
+            if not alike[left]:
+                fresh = -(-(count - at) // (room // length))
+                alike[room].append((sequences, fresh))
+                sequences += fresh
+            first, n = alike[left].pop()
+            # The fullest sequence stays the fullest, so it takes pieces until no other fits.
+            each = min(left // length, count - at)
+            used = min(n, (count - at) // each)
+            plan.append((length, at, first, each, room - left))
+            at += used * each
+            alike[left - each * length].append((first, used))
+            if used < n:
+                alike[left].append((first + used, n - used))
+    return np.array(plan, np.int64).reshape(-1, 5)
+
+
+def pack(docs: DataFrame, length: int = 1024, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
     """Assign every document's pieces to sequences of at most ``length`` tokens.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     A null or empty text is the single end id. Repeated rows are packed as
     often as they occur, a null doc_id stays null, and an empty table gives no
-    rows. ``group_items`` is the size of the first groups, ``fan_in`` the
-    number of groups that merge in each round, and a bin filled to ``full`` is
-    emitted.
+    rows.
     """
     ready(docs.sparkSession)
     pieces = written(tokenised_pieces(docs, length, tokenizer or default_tokenizer(), end_id), "pieces")
-    item = F.struct("doc_id", "piece", "start", "length", "ids_crc32", F.lit(0).cast("long").alias("offset"))
-    done = pieces.where(F.col("length") == length).select(F.array(item).cast(_ITEM).alias("items"))
-    short = pieces.where(F.col("length") < length)
-    groups = max(1, -(-short.count() // group_items))
-    spread = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("long")
-    bins = short.select(spread.alias("team"), F.col("length").alias("filled"), F.array(item).cast(_ITEM).alias("items"))
-
-    while True:
-        target = 0 if groups == 1 else int(length * full)
-        packed = written(bins.groupBy("team").applyInPandas(merger(length, target), f"team long, filled long, items {_ITEM}, done boolean"), "bins")
-        done = done.unionByName(packed.where("done").select("items"))
-        if groups == 1:
-            break
-        groups = -(-groups // fan_in)
-        bins = packed.where("NOT done").select(F.floor(F.col("team") / fan_in).alias("team"), "filled", "items")
-
-    placed = done.withColumn("sequence_id", F.monotonically_increasing_id()).select("sequence_id", F.explode("items").alias("item"))
-    return placed.select("item.doc_id", "item.piece", "item.start", "item.length", "item.ids_crc32", "sequence_id", "item.offset")
+    counts = written(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "lengths")
+    plan = best_fit_plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, length)
+    plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
+    # Lengths in front, then numbers: a piece belongs to the last run that doesn't start behind it.
+    runs = (plan[:, 0] << 40) + plan[:, 1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, number = batch.column(3).to_numpy(), batch.column(5).to_numpy()
+            _, first, sequence, each, offset = plan[np.searchsorted(runs, (size << 40) + number, "right") - 1].T
+            further, place = np.divmod(number - first, each)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence + further), pa.array(offset + place * size)], names=[*batch.schema.names[:5], "sequence_id", "offset"])
+
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
+    numbered = pieces.join(counts.select("length", "task", earlier.alias("earlier")), ["length", "task"])
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", F.col("number") + F.col("earlier")).mapInArrow(place, f"{PIECE}, sequence_id long, offset long")

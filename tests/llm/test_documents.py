@@ -20,7 +20,7 @@ from grandlivre.llm.licences import licence_statements
 from grandlivre.llm.line_templates import drop_recurring_lines
 from grandlivre.llm.near_dedup import near_duplicates
 from grandlivre.llm.ngram_model import score_documents
-from grandlivre.llm.packing import best_fit, pack
+from grandlivre.llm.packing import best_fit_plan, pack
 from grandlivre.llm.tables import ready
 from grandlivre.llm.token_counts import token_counts
 
@@ -70,6 +70,16 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
+def best_fit(sizes: list[int], room: int) -> list[int]:
+    """Room left in each bin when items, largest first, go into the fullest bin that takes them."""
+    bins: list[int] = []
+    for size in sorted(sizes, reverse=True):
+        at = min((k for k, left in enumerate(bins) if left >= size), key=bins.__getitem__, default=len(bins))
+        bins[at:] = bins[at:] or [room]
+        bins[at] -= size
+    return sorted(bins)
+
+
 def test_packing_is_a_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
@@ -81,7 +91,7 @@ def test_packing_is_a_round_trip(docs, rows):
         edges = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
         for k, (a, b) in enumerate(zip(edges, edges[1:])):
             want[doc_id, k] = (a, b - a, zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids[a:b])))
-    packed = pack(docs, group_items=10, fan_in=3).collect()
+    packed = pack(docs).collect()
     assert {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in packed} == want and len(packed) == len(want)
     sequences: dict[int, list] = {}
     for r in packed:
@@ -89,8 +99,15 @@ def test_packing_is_a_round_trip(docs, rows):
     for parts in sequences.values():
         ends = [0, *(a + n for a, n in sorted(parts))]
         assert ends[:-1] == [a for a, _ in sorted(parts)] and ends[-1] <= 1024
-    at_once = len(best_fit([n for _, n, _ in want.values()], 1024))
-    assert len(sequences) <= 1.05 * at_once + 1
+    assert sorted(1024 - sum(n for _, n in parts) for parts in sequences.values()) == best_fit([n for _, n, _ in want.values()], 1024)
+
+
+def test_packing_plan_stays_small():
+    """Millions of pieces too long to pair up need no more steps than a few."""
+    rng = random.Random(4)
+    counts = {n: rng.randint(1, 4) for n in range(1, 1025)} | {600: 5_000_000_000}
+    plan = best_fit_plan(counts, 1024)
+    assert len(plan) < 20_000 and max(first for _, _, first, _, _ in plan) < sum(counts.values())
 
 
 def test_exact_duplicates(docs, rows):
