@@ -5,7 +5,8 @@ containers with the same tags and classes on their way from the root. Where a
 container's layout and text hardly differ between pages that themselves differ,
 the branch is part of the site's frame and leaves every page. Elements that say
 by their tag, role or class what they are, such as menus, adverts, forms and
-comments, go on any host, so pages that stand alone are cleaned too.
+comments, go on any host, so pages that stand alone are cleaned too. A class
+name alone never removes the container of the page's article or of most of its text.
 """
 
 from __future__ import annotations
@@ -49,6 +50,16 @@ class Element:
     container: bytes
     frame: bool
     main: int
+    named: tuple[int, ...] = ()
+
+
+@dataclass
+class Named:
+    """What a container holds that is named like a part of the frame."""
+
+    chars: int = 0
+    articles: int = 0
+    main: bool = False
 
 
 @dataclass
@@ -64,10 +75,13 @@ def number(value: bytes) -> int:
 
 
 def is_frame(tag: str, attributes: dict[str, str], inside_main: bool) -> bool:
+    """Whether an element's tag, role or style says that it isn't main text."""
     if tag in FRAME_TAGS or tag == "header" and not inside_main or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if attributes.get("role", "").lower() in FRAME_ROLES or "display:none" in attributes.get("style", "").replace(" ", "").lower():
-        return True
+    return attributes.get("role", "").lower() in FRAME_ROLES or "display:none" in attributes.get("style", "").replace(" ", "").lower()
+
+
+def has_frame_name(tag: str, attributes: dict[str, str], inside_main: bool) -> bool:
     names = {x.lower() for x in _NAME_PART.findall(attributes.get("class", "") + " " + attributes.get("id", ""))}
     return tag not in ("body", "html", "main", "article") and (not FRAME_NAMES.isdisjoint(names) or "header" in names and not inside_main) or tag == "article" and not names.isdisjoint({"comment", "reply"})
 
@@ -76,14 +90,17 @@ def read_page(html: str) -> Page:
     """Blocks of text outside frame elements, in page order."""
     page = Page()
     stack = [Element("", b"", b"", False, 0)]
-    text: list[str] = []
-    owner = stack[0]
+    every = Named()
+    named: list[Named] = []
+    text: list[tuple[Element | None, str]] = []
+    blocks: list[list[tuple[Element | None, str]]] = []
+    layout: list[tuple[Element, tuple[int, ...], str]] = []
 
     def close() -> None:
-        words = " ".join(unescape("".join(text)).split())
-        if words:
-            page.blocks.append((number(owner.container), owner.main, words))
-        text.clear()
+        nonlocal text
+        if text:
+            blocks.append(text)
+            text = []
 
     at = 0
     while at < len(html):
@@ -91,9 +108,10 @@ def read_page(html: str) -> Page:
         end = m.start() if m else len(html)
         top = stack[-1]
         if end > at and not top.frame:
-            if not text:
-                owner = top
-            text.append(html[at:end])
+            text.append((top, html[at:end]))
+            chars = len(html[at:end].strip())
+            for holder in (every, *(named[k] for k in top.named)):
+                holder.chars += chars
         if not m:
             break
         at = m.end()
@@ -103,7 +121,7 @@ def read_page(html: str) -> Page:
         if tag in BLOCKS:
             close()
         elif tag in ("br", "td", "th"):
-            text.append(" ")
+            text.append((None, " "))
         if m[1]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == tag:
@@ -129,10 +147,30 @@ def read_page(html: str) -> Page:
         main = max(top.main, 2 if tag == "article" else 1 if tag == "main" or found.get("role") == "main" else 0)
         frame = top.frame or is_frame(tag, found, main > 0)
         path = top.path + b"/" + label.encode("utf-8", "replace") if tag in BLOCKS or tag == "html" else top.path
+        inside = top.named
+        if not frame and has_frame_name(tag, found, main > 0):
+            inside = (*inside, len(named))
+            named.append(Named())
+        elif not frame and (tag in ("article", "main") or found.get("role") == "main"):
+            for holder in (every, *(named[k] for k in inside)):
+                holder.articles += tag == "article"
+                holder.main |= tag != "article"
         if tag in BLOCKS and not frame:
-            page.layout.setdefault(number(top.container), []).append(label)
-        stack.append(Element(tag, path, path if tag in CONTAINERS or tag in ("article", "main") else top.container, frame, main))
+            layout.append((top, inside, label))
+        stack.append(Element(tag, path, path if tag in CONTAINERS or tag in ("article", "main") else top.container, frame, main, inside))
     close()
+
+    # Several articles may be teasers, a single one is the page's own.
+    gone = {k for k, x in enumerate(named) if not (x.main or x.articles == every.articles == 1 or 2 * x.chars > every.chars)}
+    for top, inside, label in layout:
+        if gone.isdisjoint(inside):
+            page.layout.setdefault(number(top.container), []).append(label)
+    for parts in blocks:
+        kept = [(owner, part) for owner, part in parts if owner is None or gone.isdisjoint(owner.named)]
+        words = " ".join(unescape("".join(part for _, part in kept)).split())
+        if words:
+            owner = next(owner for owner, _ in kept if owner)
+            page.blocks.append((number(owner.container), owner.main, words))
     return page
 
 

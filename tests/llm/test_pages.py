@@ -20,5 +20,17 @@ def test_main_text(spark):
     assert {text for k, text, _ in found if k and k >= 10} == {f"Story {k} {'abc' * k}" for k in range(10, 30)}
 
 
+def test_names_alone_do_not_remove_the_article(spark):
+    side = '<div class="sidebar"><p>Latest</p></div>'
+    pages = [
+        f'<body><div class="layout has-sidebar"><article><p>Short story</p></article>{side}</div><div>{"Elsewhere " * 9}</div></body>',
+        f'<body><div class="share-wrap"><main><p>Short story</p></main>{side}</div></body>',
+        f'<body><div class="with-comments"><p>Short story</p>{side}</div></body>',
+        '<body><p>Short story</p><div class="related"><article>One</article><article>Two</article></div></body>',
+    ]
+    found = main_texts(spark.createDataFrame([(k, None, html) for k, html in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict.fromkeys(range(4), "Short story")
+
+
 def test_no_pages(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
