@@ -77,7 +77,7 @@ def identify(
     host: str = "source",
     text: str = "text",
     key: str = "doc_id",
-    least_share: float = 0.005,
+    least_chars: int = 1_000,
     trust: float = 0.9,
     pull: float = 20.0,
     evidence_chars: float = 200.0,
@@ -85,8 +85,9 @@ def identify(
 ) -> DataFrame:
     """Language of each row, with its posterior probability and whether it is accepted.
 
-    The candidates are the languages that at least ``least_share`` of the rows
-    with a declaration declare. ``trust`` is the chance that a declaration is
+    The candidates are the languages declared for texts of ``least_chars``
+    characters in all, enough for a letter profile however large the table is;
+    if there are none, all declared ones. ``trust`` is the chance that a declaration is
     right, ``pull`` the number of documents that a prior counts for, and the
     letters of a text count for ``evidence_chars`` of them at most, as they
     aren't independent. A text without letters (or null) is undetermined,
@@ -97,10 +98,12 @@ def identify(
     """
     ready(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), primary(F.col(declared)).alias("declared"), F.coalesce(F.lower(F.col(host).cast("string")), F.lit("")).alias("host"))
-    counts = written(rows.where("declared IS NOT NULL").groupBy("host", "declared").count(), "hosts")
+    told_rows = rows.where("declared IS NOT NULL").groupBy("host", "declared")
+    counts = written(told_rows.agg(F.count(F.lit(1)).alias("count"), F.sum(F.length("text")).alias("chars")), "hosts")
     # Codes have two or three letters, so fewer than 20,000 rows come to the driver.
-    declarations = {r["declared"]: r["n"] for r in counts.groupBy("declared").agg(F.sum("count").alias("n")).collect()} or {"und": 1}
-    languages = sorted(lang for lang, n in declarations.items() if n >= least_share * sum(declarations.values()))
+    found = counts.groupBy("declared").agg(F.sum("count").alias("n"), F.sum("chars").alias("chars")).collect()
+    declarations = {r["declared"]: r["n"] for r in found} or {"und": 1}
+    languages = sorted(r["declared"] for r in found if (r["chars"] or 0) >= least_chars) or sorted(declarations)
     share = np.array([declarations[lang] for lang in languages], float)
     share /= share.sum()
     profiles = letter_profiles(rows.select("text", "declared"), languages)
@@ -126,14 +129,15 @@ def identify(
 
     each = range(len(languages))
     seen = [F.sum(F.when(F.col("declared") == lang, F.col("count")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(languages)]
+    seen.append(F.sum(F.when(F.col("declared").isin(languages), F.col("count")).otherwise(0)).alias("n_all"))
     by_host = counts.groupBy("host").agg(*seen).withColumn("suffix", suffix(F.col("host")))
-    by_suffix = by_host.groupBy("suffix").agg(*(F.sum(f"n{k}").alias(f"s{k}") for k in each))
-    smooth = lambda name, k, prior: (F.col(f"{name}{k}") + pull * prior) / (sum(F.col(f"{name}{j}") for j in each) + pull)
+    by_suffix = by_host.groupBy("suffix").agg(*(F.sum(f"n{k}").alias(f"s{k}") for k in [*each, "_all"]))
+    smooth = lambda name, k, prior: (F.col(f"{name}{k}") + pull * prior) / (F.col(f"{name}_all") + pull)
     priors = by_host.join(by_suffix, "suffix").select(F.col("host").alias("h"), F.array(*(F.log(smooth("n", k, smooth("s", k, F.lit(float(share[k]))))) for k in each)).alias("prior"))
 
-    told = [F.when(F.col("declared") == lang, np.log(trust).item()).when(F.col("declared").isin(languages), float(np.log((1 - trust) / max(1, len(languages) - 1)))).otherwise(0.0) for lang in languages]
+    told = [F.when(F.col("declared") == lang, np.log(trust).item()).when(F.col("candidate"), float(np.log((1 - trust) / max(1, len(languages) - 1)))).otherwise(0.0) for lang in languages]
     usual = [F.coalesce(F.col("prior")[k], F.lit(float(np.log(share[k])))) for k in each]
-    joined = scored.join(written(priors, "priors"), F.col("host") == F.col("h"), "left")
+    joined = scored.withColumn("candidate", F.col("declared").isin(languages)).join(written(priors, "priors"), F.col("host") == F.col("h"), "left")
     weighed = joined.select("key", "letters", "fit", F.array(*(F.col("fit")[k] + told[k] + usual[k] for k in each)).alias("log"))
     best = weighed.withColumn("top", F.array_max("log"))
     named = F.array(*(F.lit(lang) for lang in languages))

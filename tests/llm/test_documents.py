@@ -217,6 +217,13 @@ def test_languages(spark):
     assert not found[102]["kept"] and not found[103]["kept"]
 
 
+def test_rare_languages_of_a_large_table(spark):
+    en, de = "the cat and the dog went to the house with their friends ", "der Hund und die Katze gehen mit ihren Freunden nach Hause "
+    rows = [(k, en, "en", "a.com") for k in range(2000)] + [(5000 + k, de * 5, "de", "b.de") for k in range(6)]
+    found = by_id(identify(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all(r["language"] == ("de" if k >= 5000 else "en") for k, r in found.items())
+
+
 def test_licences(spark):
     docs = spark.createDataFrame([(1, "Some words here\nReleased  under the MIT License"), (2, "licensed under the apache license version 2.0"), (3, "All about the license of cars"), (4, None)], "doc_id long, text string")
     assert {(r["doc_id"], r["line"], r["licence"]) for r in licence_statements(docs).collect()} == {(1, 2, "MIT"), (2, 1, "Apache-2.0")}
