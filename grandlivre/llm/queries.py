@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre.llm.decontaminate import leaks
 from grandlivre.llm.exact_dedup import exact_duplicates
 from grandlivre.llm.language import identify
+from grandlivre.llm.lexicon import decode_ids, encode_texts
 from grandlivre.llm.licences import licence_statements
 from grandlivre.llm.line_templates import drop_recurring_lines
 from grandlivre.llm.main_text import main_texts
 from grandlivre.llm.near_dedup import near_duplicates
 from grandlivre.llm.ngram_model import score_documents
 from grandlivre.llm.packing import pack
+from grandlivre.llm.phrases import collocations
 from grandlivre.llm.tables import table
 from grandlivre.llm.token_counts import token_counts
 
@@ -76,3 +80,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that recur across them."""
     return drop_recurring_lines(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = decode_ids(encode_texts(table(spark, folder, "documents"), tokenizer), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return rows.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(table(spark, folder, "documents"))
