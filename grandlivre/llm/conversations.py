@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 from collections.abc import Iterator
+from itertools import islice
 from tempfile import SpooledTemporaryFile
 
 import pandas as pd
@@ -153,30 +154,37 @@ class _Conversation:
             yield "I", None, None, names[place], "", None
 
 
-def _repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [c.split()[0] for c in EDIT_SCHEMA.split(", ")]
-
-    def finished(key, conversation: _Conversation) -> Iterator[pd.DataFrame]:
-        out = []
-        for step, edit in enumerate(conversation.edits()):
-            out.append((key, step, *edit))
-            if len(out) == OUT_ROWS:
-                yield pd.DataFrame(out, columns=names)
-                out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
-        conversation.clear()
-
-    conversation, current = _Conversation(), None
+def _runs(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple]:
+    """Consecutive rows of one conversation within a batch: its id and the rows."""
     for batch in batches:
-        for key, turns in batch.groupby("conv_id", sort=False):
+        keys = batch["conv_id"].tolist()
+        rows = list(zip(*[batch[c].tolist() for c in columns]))
+        start = 0
+        for at in range(1, len(keys) + 1):
+            if at == len(keys) or keys[at] != keys[start]:
+                yield keys[start], rows[start:at]
+                start = at
+
+
+def _frames(rows: Iterator[tuple], schema: str) -> Iterator[pd.DataFrame]:
+    names = [c.split()[0] for c in schema.split(", ")]
+    while some := list(islice(rows, OUT_ROWS)):
+        yield pd.DataFrame(some, columns=names)
+
+
+def _repair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def edits() -> Iterator[tuple]:
+        conversation, current = _Conversation(), None
+        for key, turns in _runs(batches, ["turn", "role", "text", "fault"]):
             if conversation.rows and key != current:
-                yield from finished(current, conversation)
+                yield from ((current, step, *edit) for step, edit in enumerate(conversation.edits()))
+                conversation.clear()
             current = key
-            columns = [turns[c].astype(object).where(turns[c].notna(), None) for c in ("turn", "role", "text", "fault")]
-            conversation.add(list(zip(*columns)))
-    if conversation.rows:
-        yield from finished(current, conversation)
+            conversation.add(turns)
+        if conversation.rows:
+            yield from ((current, step, *edit) for step, edit in enumerate(conversation.edits()))
+
+    return _frames(edits(), EDIT_SCHEMA)
 
 
 def repair_conversations(turns: DataFrame) -> DataFrame:
@@ -241,20 +249,19 @@ class _Report:
 
 
 def _report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
-    report = None
-    for batch in batches:
-        done = []
-        columns = [batch[c].astype(object).where(batch[c].notna(), None) for c in ("edit", "turn", "old_role", "role", "text", "fault")]
-        for key, *edit in zip(batch["conv_id"], *columns):
+    def reports() -> Iterator[tuple]:
+        report = None
+        for key, edits in _runs(batches, ["edit", "turn", "old_role", "role", "text", "fault"]):
             if report is None or report.key != key:
                 if report:
-                    done.append(report.row())
+                    yield report.row()
                 report = _Report(key)
-            report.add(*edit)
-        yield pd.DataFrame(done, columns=names)
-    if report:
-        yield pd.DataFrame([report.row()], columns=names)
+            for edit in edits:
+                report.add(*edit)
+        if report:
+            yield report.row()
+
+    return _frames(reports(), REPORT_SCHEMA)
 
 
 def repair_report(edits: DataFrame) -> DataFrame:
