@@ -29,11 +29,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandlivre.llm.arrow_text import slices
-from grandlivre.llm.tables import ready, text_of
+from grandlivre.llm.tables import ready, text_of, written
 
 #: Words in the lexicon, and the most letters of one in bytes.
 LEXICON_WORDS = 100_000
@@ -270,10 +270,18 @@ def _names(path: str):
 
 
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> DataFrame:
-    """The ``most`` frequent runs of letters of all texts, in lower case, with how often they occur."""
+    """The most frequent runs of letters of all texts, in lower case: at most ``most``, all those above one frequency.
+
+    The frequency is read off a count of the counts, so no task sorts or sends more
+    words than are kept in the end.
+    """
     runs = F.split(F.lower(text_of(docs)), r"[\x00-`{-\x7f]+")
     words = docs.select(F.explode(runs).alias("word")).where((F.col("word") != "") & (F.octet_length("word") <= WORD_BYTES))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "word").limit(most)
+    counts = written(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "word-counts")
+    above = Window.orderBy(F.col("n").desc())
+    levels = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).select("n", F.sum("words").over(above).alias("kept"))
+    least = levels.where(F.col("kept") <= most).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= F.lit(least))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", lexicon_words: int = LEXICON_WORDS) -> DataFrame:

@@ -185,5 +185,6 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2_000, longest: i
     score = F.expr("CAST(1000 AS DECIMAL(4,0)) * CAST(a AS DECIMAL(15,0)) * CAST(n AS DECIMAL(19,0)) DIV (CAST(l AS DECIMAL(19,0)) * CAST(r AS DECIMAL(19,0)))")
     lowest = whole.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low"))
     order = Window.partitionBy("lang").orderBy(F.col("low.score").desc(), F.col("a").desc(), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "low.l", "low.r", "n", "low.score")
+    # Spark keeps only the first phrases of each task before it brings a language together.
+    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "low.l", "low.r", "n", "low.score")
