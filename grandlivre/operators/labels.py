@@ -53,10 +53,13 @@ def numeric_journal_repair(df: DataFrame) -> DataFrame:
 
 
 def numeric_entry_repair(df: DataFrame, with_number: bool) -> DataFrame:
-    """An all-numeric ``EcritureLib`` becomes ``JournalLib`` (followed by ``EcritureNum`` if ``with_number``)."""
+    """An all-numeric ``EcritureLib`` becomes ``JournalLib``, null included.
+
+    With ``with_number`` it is ``JournalLib`` followed by ``EcritureNum``, null parts left out.
+    """
     e = F.col("EcritureLib")
-    parts = [F.col("JournalLib")] + ([F.col("EcritureNum")] if with_number else [])
-    return df.withColumn("EcritureLib", F.when(is_numeric(e), F.concat_ws("", *parts)).otherwise(e))
+    label = F.concat_ws("", "JournalLib", "EcritureNum") if with_number else F.col("JournalLib")
+    return df.withColumn("EcritureLib", F.when(is_numeric(e), label).otherwise(e))
 
 
 def prefix_rule(df: DataFrame, prefixes: Sequence[str], value) -> DataFrame:

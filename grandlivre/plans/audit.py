@@ -207,11 +207,11 @@ def opening_lines(carry: DataFrame, accounts, date: dt.date = OPENING_DATE) -> D
 def audit_file_year_opening(
     spark: SparkSession,
     inputs: Inputs,
-    year: int,
+    year: int | None,
     opening_date: dt.date = OPENING_DATE,
     start_month: int = FISCAL_START_MONTH,
 ) -> DataFrame:
-    """Full-profile lines of one fiscal year with opening lines, plus a ``rank`` column (openings 0).
+    """Full-profile lines of one fiscal year (None: of all) with opening lines, plus a ``rank`` column (openings 0).
 
     The parked-versus-posted test uses every posted line, whatever its year;
     only the finished lines are windowed, on their posting date.
@@ -219,6 +219,8 @@ def audit_file_year_opening(
     if inputs.carry is None:
         raise ValueError("opening lines need the carry-forward table")
     ctx = prepare(spark, inputs)
-    ledger = lg.fiscal_year_filter(keyed_layout(full_rows(inputs.posted, inputs.parked, ctx)), year, start_month)
+    ledger = keyed_layout(full_rows(inputs.posted, inputs.parked, ctx))
+    if year is not None:
+        ledger = lg.fiscal_year_filter(ledger, year, start_month)
     opening = opening_lines(inputs.carry, ctx.lookups, opening_date)
     return opening.withColumn("rank", F.lit(0)).unionByName(ledger.withColumn("rank", F.lit(1)))

@@ -20,6 +20,8 @@ from grandlivre.operators import glossary as gl
 from grandlivre.operators import labels as lb
 from grandlivre.operators import ledger as lg
 from grandlivre.operators import lookups as lk
+from grandlivre.operators import running as rn
+from grandlivre.operators import subledger as sb
 from grandlivre.operators.ordering import entry_sort as sort_positions
 from grandlivre.plans import audit as au
 from grandlivre.schema import AUDIT_COLUMNS, LABELS
@@ -288,7 +290,7 @@ def numeric_entry_repair(spark: SparkSession, d: str) -> DataFrame:
     return rows.select(
         "line_id",
         F.when(numeric, F.concat_ws("", "JournalLib", "EcritureNum")).otherwise(F.col("EcritureLib")).alias("with_number"),
-        F.when(numeric, F.concat_ws("", "JournalLib")).otherwise(F.col("EcritureLib")).alias("without_number"),
+        F.when(numeric, F.col("JournalLib")).otherwise(F.col("EcritureLib")).alias("without_number"),
     )
 
 
@@ -416,12 +418,14 @@ def _full_positioned(spark: SparkSession, d: str, extra=()) -> DataFrame:
 
 
 def text_export(spark: SparkSession, d: str) -> DataFrame:
-    """Write the full-profile audit file as text into a fresh work folder; return its data lines."""
+    """Write the full-profile audit file as text into a fresh work folder; return its data lines as they stand there."""
     from grandlivre.plans.jobs import export_text
     from grandlivre.session import new_work_dir
+    from grandlivre.sinks.text import format_lines
+    from grandlivre.sources.audit_text import read_records
 
-    _, lines = export_text(_full_positioned(spark, d), new_work_dir(spark, "text_export"))
-    return lines.where(F.col("line_no") >= 1)
+    records = read_records(spark, export_text(au.audit_file_full(spark, read_inputs(spark, d)), new_work_dir(spark, "text_export")))
+    return records.select("line_no", format_lines(records).alias("line"))
 
 
 def workbook_export(spark: SparkSession, d: str) -> DataFrame:
@@ -474,3 +478,34 @@ def repeated_lines(spark: SparkSession, d: str) -> DataFrame:
 def vat_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     """VAT posted against VAT implied by tax codes, per account and month."""
     return ck.vat_reconciliation(_posted(spark, d), read_table(spark, d, "line_tax"), read_table(spark, d, "tax_codes"))
+
+
+def next_year_carry_forward(spark: SparkSession, d: str) -> DataFrame:
+    """Close the fiscal year: write and return the balances that open the next one."""
+    from grandlivre.plans.jobs import close_year
+    from grandlivre.session import new_work_dir
+
+    return close_year(spark, read_inputs(spark, d, with_carry=True), new_work_dir(spark, "next_year"), DEFAULT_YEAR)[0]
+
+
+def account_ledger(spark: SparkSession, d: str) -> DataFrame:
+    """Every account's lines in date order with the running balance."""
+    return rn.account_ledger(_core(spark, d))
+
+
+def entry_number_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Breaks in each journal's entry numbers."""
+    return rn.entry_number_gaps(_core(spark, d))
+
+
+def double_invoices(spark: SparkSession, d: str) -> DataFrame:
+    """Vendor invoices that were probably entered twice."""
+    return sb.double_invoices(read_table(spark, d, "vendor_items"))
+
+
+def lettering_proposals(spark: SparkSession, d: str) -> DataFrame:
+    """Open vendor items that settle each other."""
+    from grandlivre.scratch import stored
+    from grandlivre.session import new_work_dir
+
+    return sb.lettering_proposals(read_table(spark, d, "vendor_items"), lambda df, name: stored(df, new_work_dir(spark, name)))

@@ -94,6 +94,7 @@ REQUIRED = {
     "vendor_map": ["vendor_no", "vendor_name", "row_no"],
     "journal_map": ["journal_code", "journal_label", "row_no"],
     "header_map": ["header_text", "journal_label", "row_no"],
+    "vendor_items": ["item_id", "company_code", "vendor_no", "doc_type", "doc_number", "invoice_no", "doc_date", "amount"],
     "label_rules": ["stage", "target_column", "seq", "pattern", "replacement", "is_regex", "rule_group"],
 }
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["ledger_posted", "ledger_parked", "carry_forward", "account_map", "vendor_map", "journal_map", "header_map", "label_rules", "tax_codes", "line_tax"]
+TABLES = ["ledger_posted", "ledger_parked", "carry_forward", "account_map", "vendor_map", "journal_map", "header_map", "label_rules", "tax_codes", "line_tax", "vendor_items", "document_log"]
 
 
 def canon(v):

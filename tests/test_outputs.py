@@ -18,8 +18,9 @@ from grandlivre.plans import jobs
 from grandlivre.plans.upsert import AuditLineStore, core_lines
 from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
 from grandlivre.sinks import output
-from grandlivre.sinks.text import BOM
+from grandlivre.sinks.text import BOM, format_lines
 from grandlivre.sinks.xlsx import read_rows
+from grandlivre.sources.audit_text import read_records
 from grandlivre.sources.tables import read_inputs
 
 
@@ -31,11 +32,11 @@ def test_entry_sort_order_is_total(spark):
     numbers = ["10", "9", "-3", "-12", "+4", "0", "007", "123456789012345678901234567890123456789012", "A1", "a", None, "9"]
     rows = [("posted", i, n) for i, n in enumerate(numbers)] + [("parked", 1, "9")]
     df = spark.createDataFrame(rows, "source string, line_id bigint, EcritureNum string").repartition(3)
-    got = [(r["EcritureNum"], r["line_id"], r["source"]) for r in entry_sort(df, partitions=4).orderBy("position").collect()]
+    got = [(r["EcritureNum"], r["line_id"], r["source"]) for r in entry_sort(df, tasks=4).orderBy("position").collect()]
     assert [g[0] for g in got] == ["-12", "-3", "0", "+4", "007", "9", "9", "9", "10", "123456789012345678901234567890123456789012", "A1", "a", None]
     # Equal numbers: by line id, then posted before parked.
     assert got[5:8] == [("9", 1, "posted"), ("9", 1, "parked"), ("9", 11, "posted")]
-    positions = sorted(r[0] for r in entry_sort(df, partitions=4).select("position").collect())
+    positions = sorted(r[0] for r in entry_sort(df, tasks=4).select("position").collect())
     assert positions == list(range(1, len(rows) + 1))
 
 
@@ -56,7 +57,7 @@ def test_text_file_bytes(spark):
     ]
     df = _audit_rows(spark, rows)
     run_dir = fresh_dir()
-    path, _ = jobs.export_text(jobs.positioned_lines(df), run_dir)
+    path = jobs.export_text(df, run_dir)
     data = b"".join(open(f, "rb").read() for f in output.list_files(path, ".txt"))
     text = data.decode("utf-8")
     assert text.startswith(BOM + "|".join(AUDIT_COLUMNS) + "\n")
@@ -64,6 +65,9 @@ def test_text_file_bytes(spark):
     first = ["KR", '"a|b"', "1", "2019/03/05", " ", " ", " ", " ", '"say ""hi"""', " ", "", "12.50", "0.00", " ", " ", " ", " ", " "]
     second = ["SA", " ", "2", " ", " ", " ", " ", " ", " ", " ", '"two\nlines"', "0.00", "3.00", " ", " ", " ", " ", ""]
     assert body == "|".join(first) + "\n" + "|".join(second) + "\n"
+    records = read_records(spark, path)
+    read_back = records.select("line_no", format_lines(records)).orderBy("line_no").collect()
+    assert [tuple(r) for r in read_back] == [(1, "|".join(first)), (2, "|".join(second))]
 
 
 def test_workbooks_round_trip_in_shards(spark):
@@ -179,10 +183,7 @@ def test_group_files_partition_the_rows(spark, tiny):
     run_dir = output.current(out_dir)["run_dir"]
     groups = totals.collect()
     assert sum(g["lines"] for g in groups) == rows.count()
-    files = [f for f in output.list_files(f"{run_dir}/text", ".txt") if "/part-" not in f]
-    assert len(files) == len(groups)
-    for f in files:
-        text = open(f, encoding="utf-8").read()
-        assert text.startswith(BOM + "|".join(AUDIT_COLUMNS) + "\n")
-    written = sum(open(f, encoding="utf-8").read().count("\n") - 1 for f in files)
-    assert written == rows.count()
+    folders = {f.rsplit("/", 1)[0] for f in output.list_files(f"{run_dir}/text", ".txt")}
+    assert len(folders) == len(groups)
+    # The reader checks each header.
+    assert sorted(read_records(spark, f).count() for f in folders) == sorted(g["lines"] for g in groups)
