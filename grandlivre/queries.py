@@ -136,23 +136,17 @@ def label_rules_check(spark: SparkSession, d: str) -> DataFrame:
     return gl.label_rules_check(spark, read_table(spark, d, "label_rules"))
 
 
-def _distinct_source_texts(spark: SparkSession, d: str) -> DataFrame:
-    """``(target_column, source_text, lines)`` for every non-null label text of posted lines."""
-    posted = _posted(spark, d)
-    stacked = posted.select(
-        F.explode(F.array(*[F.struct(F.lit(t).alias("target_column"), F.col(s).alias("source_text")) for t, s in LABEL_SOURCES.items()])).alias("_t")
-    ).select("_t.*")
+def _distinct_source_texts(*ledgers: DataFrame) -> DataFrame:
+    """``(target_column, source_text, lines)`` for every non-null label text of the ledgers."""
+    texts = F.array(*[F.struct(F.lit(t).alias("target_column"), F.col(s).alias("source_text")) for t, s in LABEL_SOURCES.items()])
+    stacked = ledgers[0].select(F.inline(texts))
+    for more in ledgers[1:]:
+        stacked = stacked.union(more.select(F.inline(texts)))
     return stacked.where(F.col("source_text").isNotNull()).groupBy("target_column", "source_text").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def label_translation_review(spark: SparkSession, d: str) -> DataFrame:
-    """Distinct source labels with their translation and frequency.
-
-    Labels are grouped first (partial aggregation), so each distinct text is
-    translated once however many lines carry it.
-    """
-    rules = _rules(spark, d)
-    texts = _distinct_source_texts(spark, d)
+def _translation_review(texts: DataFrame, rules: list[gl.Rule]) -> DataFrame:
+    """Each distinct text with its translation; texts are grouped first, so each is translated once."""
     parts = []
     for target in LABELS:
         sub = texts.where(F.col("target_column") == target).withColumn("translated", F.col("source_text"))
@@ -162,6 +156,19 @@ def label_translation_review(spark: SparkSession, d: str) -> DataFrame:
     return out.select("target_column", "source_text", "translated", "lines", (F.col("translated") != F.col("source_text")).alias("changed"))
 
 
+def label_translation_review(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct source labels with their translation and frequency."""
+    return _translation_review(_distinct_source_texts(_posted(spark, d)), _rules(spark, d))
+
+
+def starter_rule_pack(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct labels of both ledgers as the library's own general rules translate them."""
+    from grandlivre.rules import starter_rules
+
+    texts = _distinct_source_texts(_posted(spark, d), read_table(spark, d, "ledger_parked"))
+    return _translation_review(texts, gl.validated_rules(spark, starter_rules(spark)))
+
+
 def rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
     """Lines each translation rule changed, counted over distinct texts weighted by their frequency."""
     from grandlivre.session import ship_package
@@ -169,7 +176,7 @@ def rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
     ship_package(spark)
     rules_df = read_table(spark, d, "label_rules")
     rules = gl.validated_rules(spark, rules_df)
-    texts = _distinct_source_texts(spark, d)
+    texts = _distinct_source_texts(_posted(spark, d))
     steps = {t: gl.plan_steps(rules, "translate", t) for t in LABELS}
     counted = gl.rule_hits(texts, "source_text", "lines", steps)
     listed = rules_df.where(F.col("stage") == "translate").select("stage", "target_column", F.col("seq").cast("int").alias("seq")).distinct()
@@ -448,16 +455,15 @@ def audit_files_by_group(spark: SparkSession, d: str) -> DataFrame:
 
 def parked_posting_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Merge parked lines, then posted and parked lines, into a stored audit-line table; return it."""
-    from grandlivre.plans.upsert import AuditLineStore, core_lines
+    from grandlivre.plans.upsert import core_lines, current_lines, receive
     from grandlivre.session import new_work_dir
 
     inputs = read_inputs(spark, d)
-    store = AuditLineStore(new_work_dir(spark, "audit_lines"))
+    table = new_work_dir(spark, "audit_lines")
     lines = core_lines(inputs.masters.accounts)
-    nothing_posted = inputs.posted.where(F.lit(False))
-    store.merge(nothing_posted, inputs.parked, lines)
-    store.merge(inputs.posted, inputs.parked, lines)
-    return store.read().select("source", "line_id", "EcritureNum", "CompteNum", "CompteLib", "Debit", "Credit")
+    receive(table, 1, inputs.posted.where(F.lit(False)), inputs.parked, lines)
+    receive(table, 2, inputs.posted, inputs.parked, lines)
+    return current_lines(spark, table).select("source", "line_id", "EcritureNum", "CompteNum", "CompteLib", "Debit", "Credit")
 
 
 def lettering_check(spark: SparkSession, d: str) -> DataFrame:

@@ -15,7 +15,7 @@ from grandlivre.operators.checks import balance_check
 from grandlivre.operators.ordering import entry_sort
 from grandlivre.plans import audit as au
 from grandlivre.plans import jobs
-from grandlivre.plans.upsert import AuditLineStore, core_lines
+from grandlivre.plans.upsert import core_lines, current_lines, receive
 from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
 from grandlivre.sinks import output
 from grandlivre.sinks.text import BOM, format_lines
@@ -93,44 +93,33 @@ def test_balance_of_nothing_is_balanced(spark):
     assert (row["debit"], row["credit"], row["difference"], row["balanced"]) == (Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), True)
 
 
-def test_store_merge_supersedes_parked_and_is_idempotent(spark, tiny):
-    inputs = read_inputs(spark, tiny)
-    store = AuditLineStore(fresh_dir(), buckets=8)
-    lines = core_lines(inputs.masters.accounts)
-    store.merge(inputs.posted.where(F.lit(False)), inputs.parked, lines)
-    after_one = store.read(spark)
-    assert after_one.where(F.col("source") == "posted").count() == 0
-    assert after_one.count() == inputs.parked.where(F.col("amount").isNotNull()).count()
-    store.merge(inputs.posted, inputs.parked, lines)
-    expected = au.keyed_layout(au.audit_lines_core(inputs.posted, inputs.parked, inputs.masters.accounts))
-    got = store.read(spark).select(*expected.columns)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    store.merge(inputs.posted, inputs.parked, lines)
-    again = store.read(spark).select(*expected.columns)
-    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
-
-
-def test_store_merge_of_changed_lines(spark, tiny):
-    """Lines sent again with another document number or without an amount, and a number that cleaning changes."""
-    inputs = read_inputs(spark, tiny)
-    accounts = inputs.masters.accounts
-    store = AuditLineStore(fresh_dir(), buckets=8)
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-    def lines(posted, parked):
-        return core_lines(accounts)(posted, parked).withColumn("EcritureNum", F.regexp_replace("EcritureNum", "&", " ET "))
 
+def test_posting_replaces_parked_lines_and_repeats_change_nothing(spark, tiny):
+    inputs = read_inputs(spark, tiny)
+    table, lines = fresh_dir(), core_lines(inputs.masters.accounts)
+    receive(table, 1, inputs.posted.where(F.lit(False)), inputs.parked, lines)
+    parked_only = current_lines(spark, table)
+    assert parked_only.where("source = 'posted'").count() == 0
+    assert parked_only.count() == inputs.parked.where(F.col("amount").isNotNull()).count()
+    expected = lines(inputs.posted, inputs.parked)
+    for extract in (2, 2, 3):
+        receive(table, extract, inputs.posted, inputs.parked, lines)
+        assert same_rows(current_lines(spark, table), expected)
+
+
+def test_lines_sent_again_with_another_number_or_no_amount(spark, tiny):
+    inputs = read_inputs(spark, tiny)
+    table, lines = fresh_dir(), core_lines(inputs.masters.accounts)
+    receive(table, 1, inputs.posted, inputs.parked, lines)
     third = F.col("line_id") % 3
-    parked = inputs.parked.withColumn("doc_number", F.when(third == 0, "&").otherwise(F.col("doc_number")))
-    store.merge(inputs.posted, parked, lines)
-    changed = inputs.posted.withColumn("doc_number", F.when(third == 0, "&").otherwise(F.col("doc_number")))
+    # Whole documents move to a made-up number, so parked lines of their old numbers count again.
+    changed = inputs.posted.withColumn("doc_number", F.when(F.xxhash64("doc_number") % 2 == 0, "&").otherwise(F.col("doc_number")))
     changed = changed.withColumn("amount", F.when(third != 1, F.col("amount")))
-    store.merge(changed, parked.where(F.lit(False)), lines)
-    got = store.read(spark)
-    assert got.count() == got.select("source", "line_id").distinct().count()
-    assert got.where("source = 'parked' AND EcritureNum = ' ET '").count() == 0
-    expected = lines(changed, parked.where(F.lit(False)))
-    posted = got.where("source = 'posted'").select(*expected.columns)
-    assert expected.count() > 0 and posted.exceptAll(expected).count() == 0 and expected.exceptAll(posted).count() == 0
+    receive(table, 2, changed, inputs.parked.where(F.lit(False)), lines)
+    assert same_rows(current_lines(spark, table), lines(changed, inputs.parked))
 
 
 def test_full_profile_laws(spark, sf001):
