@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from grandlivre.llm.main_text import main_texts
+import time
+import tracemalloc
+
+import pytest
+
+from grandlivre.llm.main_text import main_texts, read_page, story
 
 FRAME = '<div class="cookie-notice">We use cookies</div><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>'
 
@@ -34,3 +39,48 @@ def test_names_alone_do_not_remove_the_article(spark):
 
 def test_no_pages(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+STORY = "<p>A long story that goes on.</p>" * 9
+TEASER = "<article><h2>Another story</h2><p>Read it now.</p></article>"
+TOLD = ["A long story that goes on."] * 9
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        (f"<main><h1>Title</h1>{STORY}{TEASER}{TEASER}</main>", ["Title", *TOLD]),
+        (f"<div>{STORY}</div>{TEASER}", TOLD),
+        (f"<main><h1>Title</h1><article>{STORY}</article></main>", ["Title", *TOLD]),
+        (f"<h1>Title</h1><div>Menu</div><article>{STORY}</article>", ["Title", *TOLD]),
+        (f"<article><h1>Title</h1>{STORY}</article>{TEASER}", ["Title", *TOLD]),
+        (f"<main><p>Oops.</p></main><div>{STORY}</div>", ["Oops.", *TOLD]),
+        (f"<div class='share-wrap'>{STORY * 2}</div><article><p>One.</p></article>", TOLD * 2),
+        ("<div class='ad'>Buy this and that now.</div><article><p>Short.</p></article>", ["Short."]),
+        (TEASER * 3, ["Another story", "Read it now."] * 3),
+        ("<p>Text <a href='x", ["Text"]),
+        ("<p>1 < 2", ["1 < 2"]),
+    ],
+)
+def test_the_story_stays_whatever_its_container(html, texts):
+    assert story(read_page(html), set()) == texts
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<p>x" + "<a " * 350_000,
+        "<div>" * 50_000 + "x" + "</b>" * 50_000,
+        '<div class="ad">' * 50_000 + "x",
+        "<b>" * 50_000 + "<h2>x" * 50_000,
+        "x" + "<a '" * 100_000 + ">" + '<i ">' * 50_000,
+    ],
+)
+def test_broken_pages_take_little_time_and_memory(html):
+    start = time.process_time()
+    read_page(html)
+    assert time.process_time() - start < 20
+    tracemalloc.start()
+    read_page(html[:200_000])
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
