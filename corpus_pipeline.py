@@ -25,8 +25,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that recur across documents, and documents that consist of nothing else."""
-    cleaned = drop_recurring_lines(docs)
+    """Drop lines that recur across documents, and documents that consist of nothing else.
+
+    Passages shared by a few documents stay, so that near copies are still alike in the next stage.
+    """
+    cleaned = drop_recurring_lines(docs, passage_docs=10)
     emptied = (F.col("dropped_lines") > 0) & (F.trim(F.regexp_replace("text", r"\s+", " ")) == "")
     return cleaned.where(~emptied).select(*docs.columns)
 

@@ -28,9 +28,8 @@ from grandlivre.llm.arrow_text import mix, utf8, word_hashes
 from grandlivre.llm.tables import ready, written
 
 END = np.uint64(0x5851F42D4C957F2D)
-#: Contexts are put into buckets by how often they occur in a million tokens.
-_EDGES = np.array([3, 10, 30, 100, 300, 1000, 10000], float)
-_BUCKETS = len(_EDGES) + 1
+#: Contexts are put into buckets by how often they occur: once, twice, 3-4, 5-8 times and so on, whatever the size of the corpus.
+_BUCKETS = 48
 _STEPS = 5  # of a probability's logarithm in the held-out counts, per factor of ten
 _NEVER = 63
 #: Bytes of text in a block, and n-grams in a part of the hash range, about.
@@ -79,7 +78,12 @@ def unplaned(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def estimates(counts: np.ndarray, begin: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+def frequency(seen: np.ndarray) -> np.ndarray:
+    """The bucket of a context that occurs ``seen`` times."""
+    return np.minimum(np.ceil(np.log2(np.maximum(seen, 1))).astype(np.int64), _BUCKETS - 1)
+
+
+def estimates(counts: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token its context's bucket, and a maximum-likelihood estimate for each order from 2 up.
 
     ``counts`` has those of the n-grams that end at each token, by order.
@@ -91,7 +95,7 @@ def estimates(counts: np.ndarray, begin: np.ndarray, total: int) -> tuple[np.nda
         seen = np.roll(counts[k], 1)
         seen[begin[:-1]] = counts[0][begin[1:] - 1]
         chance[k] = counts[k + 1] / np.maximum(seen, 1)
-        bucket = np.where(seen > 0, 1 + k * _BUCKETS + np.digitize(seen * 1e6 / max(total, 1), _EDGES), bucket)
+        bucket = np.where(seen > 0, 1 + k * _BUCKETS + frequency(seen), bucket)
     return bucket, chance
 
 
@@ -116,8 +120,9 @@ def learn_weights(cells: np.ndarray, n: np.ndarray, orders: int, unseen: float,
     for _ in range(rounds):
         share = weights[bucket] * chance
         share *= (n / share.sum(axis=1))[:, None]
-        # One more token, dealt evenly, keeps every weight above zero.
-        total = np.stack([np.bincount(bucket, share[:, k], size) for k in range(orders + 2)], axis=1) + 1 / (orders + 2)
+        # One more token, dealt as those of all buckets are, keeps every weight above zero and serves buckets without any.
+        usual = share.sum(axis=0) + 1 / (orders + 2)
+        total = np.stack([np.bincount(bucket, share[:, k], size) for k in range(orders + 2)], axis=1) + usual / usual.sum()
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 
@@ -225,7 +230,7 @@ def score_documents(docs: DataFrame, order: int = 3, folds: int = 7, held_out: i
     def held_out_cells(rows: pa.Table, found: pa.Table) -> pa.Table:
         """Tokens of the tuning fold by cell."""
         n, begin = counted(rows, found, order, deleted=True)
-        bucket, chance = estimates(n, begin, total - tuned_total)
+        bucket, chance = estimates(n, begin)
         cell = bucket << (6 * (orders + 1))
         for k, p in enumerate([*chance, n[0] / max(total - tuned_total, 1)]):
             cell |= steps(p) << (6 * k)
@@ -239,7 +244,7 @@ def score_documents(docs: DataFrame, order: int = 3, folds: int = 7, held_out: i
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
         n, begin = counted(rows, found, order)
-        bucket, chance = estimates(n, begin, total)
+        bucket, chance = estimates(n, begin)
         w = weights[bucket]
         p = (w[:, :orders] * chance.T).sum(axis=1) + w[:, orders] * n[0] / max(total, 1) + w[:, orders + 1] * unseen
         sums = [np.add.reduceat(x, begin[:-1]) for x in ((n[0] > 0).astype(np.int64), np.log10((n[0] + 1) / (total + known + 1)), np.log10(p))]

@@ -237,6 +237,25 @@ def test_recurring_lines_with_variable_fields(spark):
     assert all(found[k]["text"] == f"{own(k)}\nshort one" and found[k]["dropped_lines"] == 2 for k in range(1, 20))
 
 
+def test_sentences_that_begin_alike_stay_and_passages_go(spark):
+    cities = "Paris Rome Bern Oslo Riga Cairo Lima Quito Accra Delhi Hanoi Seoul".split()
+    passage = " ".join(f"word{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10]}" for k in range(80))
+    docs = [(k, f"The capital is {city}\n{k} {k + 1} 3 4\nWe saw {city} in spring {city.lower()} time") for k, city in enumerate(cities)]
+    docs += [(50, f"{passage}\nfirst"), (51, f"second\n{passage}")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = by_id(drop_recurring_lines(df))
+    assert [found[k]["text"] for k, _ in docs] == [text for _, text in docs[:-1]] + ["second"]
+    assert by_id(drop_recurring_lines(df, passage_docs=10))[51]["text"] == docs[-1][1]
+
+
+def test_context_buckets_do_not_depend_on_the_corpus():
+    import numpy as np
+
+    from grandlivre.llm.ngram_model import frequency
+
+    assert frequency(np.array([1, 2, 3, 4, 5, 8, 9, 10**7, 10**13])).tolist() == [0, 1, 2, 2, 3, 3, 4, 24, 44]
+
+
 def test_scores_beat_single_words(docs, rows):
     tokens = {r[0]: [*(r[1] or "").encode().lower().split(), None] for r in rows}
     counts = Counter(t for d, words in tokens.items() if zlib.crc32(str(d).encode()) % 7 != 2 for t in words)
