@@ -159,7 +159,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, miss: float = 1e-6) ->
     slack = (100 + threshold) * F.size("marks") - (100 - threshold) * F.col("n_shingles")
     own = own.withColumn("slack", slack).withColumn("far", F.col("apart") & (F.col("slack") > (100 - threshold) * F.col("hub_size")))
     own = written(own.select("hub", "id", "n_shingles", "c", "apart", "far", "slack", F.explode_outer("marks").alias("mark")), "marks")
-    common = own.groupBy("hub", "mark").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("any")).where("n > 1 AND any").select("hub", "mark", "n")
+    # Marks that only one component has can't link it with another one, however many members share them.
+    common = own.groupBy("hub", "mark").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("any"), (F.min("c") < F.max("c")).alias("mixed")).where("mixed AND any").select("hub", "mark", "n")
     # A pair whose first common mark, by rarity, has few marks left behind it can't have enough in common.
     left = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.desc("n"), "mark"))
     ranked = written(own.join(common, ["hub", "mark"]).withColumn("left", left), "ranked")
