@@ -3,7 +3,8 @@
 An item may differ from a passage by an error budget in proportion to its
 length. Cut into one piece more than the budget, at least one piece must occur
 unchanged. One automaton finds all pieces in a document; each hit is verified
-with Myers' bit-parallel edit distance on the passage around it.
+with Myers' bit-parallel edit distance on the passage around it. Items and texts carry
+the spaces around them, so that an item is found as whole words.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class Finder:
     def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+        self.items = [(item_id, f" {text} ", int(len(text) * error_rate)) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             edges = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -69,6 +70,7 @@ class Finder:
 
     def search(self, text: str) -> list[tuple[int, int, int]]:
         """Item, distance and end of its best passage for each item within its budget."""
+        text = f" {text} "
         found: dict[int, tuple[int, int]] = {}
         tried: set[tuple[int, int]] = set()
         for last, (size, where) in self.pieces.iter(text):
@@ -83,7 +85,8 @@ class Finder:
                 distance, end = best_match(item, text[a : start + len(item) + budget], budget)
                 if distance <= budget and distance < found.get(n, (budget + 1,))[0]:
                     found[n] = (distance, a + end)
-        return [(self.items[n][0], distance, end) for n, (distance, end) in found.items()]
+        # The passage ends before the space that follows it; the text itself begins after the first space.
+        return [(self.items[n][0], distance, end - 1 - (text[end - 1] == " ")) for n, (distance, end) in found.items()]
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -109,7 +112,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> Da
     distance, end_char (end of the best passage in the folded text). Null and
     empty texts match nothing, an empty table on either side gives no rows,
     repeated rows are reported as often as they occur, and items that are
-    shorter than 1 / ``error_rate`` must occur unchanged.
+    shorter than 1 / ``error_rate`` must occur unchanged. Items are found as whole
+    words: letters that run on before or behind a passage count as an edit.
     """
     ready(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
