@@ -6,8 +6,10 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from grandlivre.llm.components import components
 from grandlivre.llm.decontaminate import best_match, folded, leaks
 from grandlivre.llm.exact_dedup import exact_duplicates
 from grandlivre.llm.language import identify
-from grandlivre.llm.licences import licence_statements
+from grandlivre.llm.licences import TEMPLATES, licence_statements
 from grandlivre.llm.line_templates import drop_recurring_lines
 from grandlivre.llm.near_dedup import near_duplicates
 from grandlivre.llm.ngram_model import score_documents
@@ -207,6 +209,33 @@ def test_leaks_with_edits(spark, rows):
     assert leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_whole_words(spark):
+    docs = [(1, "A party in the heart of town"), (2, "The art of war"), (3, "art"), (4, "state of the ART!"), (5, "arts and parts")]
+    benchmark = spark.createDataFrame([(10, "art")], "item_id long, text string")
+    found = {r["doc_id"]: r["end_char"] for r in leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {2: len("the art"), 3: len("art"), 4: len("state of the art")}
+
+
+def test_leaks_equal_comparing_every_item_with_every_text(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abc", k=rng.randint(1, 4)))
+    items = [(k, " ".join(word() for _ in range(rng.randint(1, 14)))) for k in range(25)]
+    docs = []
+    for k in range(60):
+        passage = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 3)):
+            passage[rng.randrange(len(passage))] = rng.choice("abc ")
+        docs.append((k, f"{word()} {''.join(passage)} {word()}"))
+    found = leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), 0.1).collect()
+    expected = set()
+    for d, text in docs:
+        for i, item in items:
+            distance = edit_distance_to_any_part(f" {folded(item)} ", f" {folded(text)} ")
+            if distance <= int(len(folded(item)) * 0.1):
+                expected.add((d, i, distance))
+    assert {(r["doc_id"], r["item_id"], r["distance"]) for r in found} == expected and len(expected) > 30
+
+
 def test_languages(spark):
     en, fr = "the cat and the dog went to the house with their friends", "le chat et le chien sont dans la maison avec leurs amis"
     rows = [(k, en if k % 2 else fr, "en-GB" if k % 2 else "fr", "a.co.uk" if k % 2 else "b.fr") for k in range(60)]
@@ -229,6 +258,31 @@ def test_licences(spark):
     assert {(r["doc_id"], r["line"], r["licence"]) for r in licence_statements(docs).collect()} == {(1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_licences_in_wrapped_headers_paragraphs_and_full_texts(spark):
+    notices = {name: text for name, text in TEMPLATES}  # the last, longest one of each licence
+    header = "\n".join(f" * {line}" for line in textwrap.wrap(notices["GPL-3.0"], 60))
+    full = {f.name[:-4]: f.read_text("utf-8") for f in files("grandlivre.llm").joinpath("licence_texts").iterdir()}
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 500)
+    code = "\n".join(f"int value{k} = compute(value{k - 1}, {k});" for k in range(1, 400))
+    docs = [
+        (1, f"/* tool.c - an example\n *\n{header}\n */\n{code}"),
+        (2, f"{code}\n\n# Copyright 2020 Some Author\n#\n# " + "\n# ".join(textwrap.wrap(mit, 70))),
+        (3, f"We wrote this book over many years. {notices['CC-BY-4.0']} It has ten chapters about the sea."),
+        (4, code),
+        (5, mit[: len(mit) // 3]),
+        (None, mit),
+        (None, mit),
+        *((100 + k, f"Preface\n\n{full[name]}") for k, name in enumerate(sorted(full))),
+    ]
+    found = {}
+    for r in licence_statements(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        found.setdefault(r["doc_id"], []).append((r["line"], r["licence"]))
+    assert found[1] == [(3, "GPL-3.0")] and found[2] == [(403, "MIT")] and found[3] == [(1, "CC-BY-4.0")] and found[None] == [(1, "MIT")]
+    assert 4 not in found and 5 not in found
+    for k, name in enumerate(sorted(full)):
+        assert min(found[100 + k])[1] == name, (name, found[100 + k])
+
+
 def test_recurring_lines_with_variable_fields(spark):
     own = lambda k: f"line of document number{'abcdefghijklmnopqrst'[k]} {'xyz' * (k + 1)} alone"
     docs = [(k, f"Page {k} of 20 printed today\n{own(k)}\nSent to all members by {'abcdefghijklmnopqrst'[k] * 3}\nshort one") for k in range(20)]
