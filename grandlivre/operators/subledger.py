@@ -1,7 +1,8 @@
-"""Vendor subledger: invoices entered twice, and open items that settle each other."""
+"""Vendor subledger: invoices entered twice, open items that settle each other, and what is overdue."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandlivre.functions.ids import id_to_string
+from grandlivre.operators.lookups import vendor_table
 from grandlivre.operators.running import running_totals
 from grandlivre.session import ship_package
 
@@ -121,3 +123,33 @@ def lettering_proposals(items: DataFrame, store) -> DataFrame:
     second = paired.where("n = 2").select("item_id", "group_id", F.lit("amount").alias("rule"), "amount")
     third = _settled_runs(paired.where("n = 1").drop("k", "n", "group_id"))
     return first.unionByName(second).unionByName(third)
+
+
+#: Columns of an ageing report with the most days overdue that each takes.
+AGES = {"not_due": 0, "overdue_1_30": 30, "overdue_31_60": 60, "overdue_61_90": 90, "overdue_over_90": None}
+
+
+def vendor_ageing(items: DataFrame, vendors: DataFrame, closing: dt.date, store) -> DataFrame:
+    """What is owed to each vendor of a company on the ``closing`` date, by days overdue.
+
+    Items dated after ``closing`` or without a date or an amount don't count. Of the others,
+    those that :func:`lettering_proposals` groups are settled; the rest is open. What is owed
+    goes by its due date (its document date if it has none) into the columns of ``AGES``;
+    ``unallocated`` is what was paid or credited without settling anything, and ``owed`` the
+    balance. Items without a vendor number are always open and form a row per company.
+    """
+    dated = store(items.where((F.col("doc_date") <= F.lit(closing)) & (F.col("amount") != 0)), "dated")
+    open_items = dated.join(lettering_proposals(dated, store).select("item_id"), "item_id", "left_anti")
+    late = F.datediff(F.lit(closing), F.coalesce("due_date", "doc_date"))
+    total = lambda which, amount: F.coalesce(F.sum(F.when(which, amount)), F.lit(0)).cast("decimal(38,2)")
+    columns, above = [], None
+    for name, most in AGES.items():
+        within = F.col("amount") < 0
+        within = within if above is None else within & (late > above)
+        columns.append(total(within if most is None else within & (late <= most), -F.col("amount")).alias(name))
+        above = most
+    unallocated = total(F.col("amount") > 0, F.col("amount")).alias("unallocated")
+    owed = total(F.lit(True), -F.col("amount")).alias("owed")
+    by_vendor = open_items.groupBy("company_code", id_to_string("vendor_no").alias("vendor_no")).agg(F.count(F.lit(1)).alias("open_items"), *columns, unallocated, owed)
+    named = by_vendor.join(vendor_table(vendors).select("vendor_no", "vendor_name"), "vendor_no", "left")
+    return named.select("company_code", "vendor_no", "vendor_name", "open_items", *AGES, "unallocated", "owed")

@@ -9,6 +9,8 @@ scheduler or notebook calls; the operators they compose live in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from grandlivre.operators import ledger as lg
 from grandlivre.operators import lookups as lk
 from grandlivre.operators import running as rn
 from grandlivre.operators import subledger as sb
+from grandlivre.operators import vendors as vd
 from grandlivre.operators.ordering import entry_sort as sort_positions
 from grandlivre.plans import audit as au
 from grandlivre.schema import AUDIT_COLUMNS, LABELS
@@ -515,3 +518,17 @@ def lettering_proposals(spark: SparkSession, d: str) -> DataFrame:
     from grandlivre.session import new_work_dir
 
     return sb.lettering_proposals(read_table(spark, d, "vendor_items"), lambda df, name: stored(df, new_work_dir(spark, name)))
+
+
+def vendor_suggestions(spark: SparkSession, d: str) -> DataFrame:
+    """Known vendors for the names typed on items without a known vendor number."""
+    return vd.vendor_suggestions(read_table(spark, d, "vendor_items"), read_table(spark, d, "vendor_map"))
+
+
+def vendor_ageing(spark: SparkSession, d: str) -> DataFrame:
+    """What is owed to each vendor at year-end, by days overdue."""
+    from grandlivre.scratch import stored
+    from grandlivre.session import new_work_dir
+
+    closing = dt.date(DEFAULT_YEAR, 9, 30)
+    return sb.vendor_ageing(read_table(spark, d, "vendor_items"), read_table(spark, d, "vendor_map"), closing, lambda df, name: stored(df, new_work_dir(spark, name)))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from grandlivre import queries
 from grandlivre.operators import running as rn
 from grandlivre.operators import subledger as sb
+from grandlivre.operators import vendors as vd
+from grandlivre.scratch import stored
 
 DAY = dt.date(2019, 1, 1)
 
@@ -115,7 +117,6 @@ def settle(items):
 
 
 def test_lettering_proposals_equal_plain_rules(spark):
-    from grandlivre.scratch import stored
     from grandlivre.session import new_work_dir
 
     rng = random.Random(6)
@@ -129,3 +130,69 @@ def test_lettering_proposals_equal_plain_rules(spark):
     want = settle(items)
     assert {rule for _, rule in want.values()} == {"reference", "amount", "run"}
     assert got == want
+
+
+def test_vendor_suggestions_equal_comparing_all_names(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abeilmnorst", k=rng.randint(2, 6)))
+    vendors = [(str(n), " ".join(word() for _ in range(rng.randint(1, 3))).title(), n) for n in range(80)]
+    vendors += [("90", vendors[3][1].upper(), 90), ("7", None, 91), ("91", "ab", 92), ("92", " ", 93), (None, "Nobody", 94)]
+    typed = [None, "", "  ", "AB", "zz", "Nothing like it"]
+    for _ in range(120):
+        name = list(rng.choice(vendors[:80])[1])
+        for _ in range(rng.randint(0, 3)):
+            name[rng.randrange(len(name))] = rng.choice("abe  ")
+        typed.append("".join(name))
+    items = [(name, rng.choice([None, "x", "555.0", "5.0"])) for name in typed for _ in range(2)]
+    known = {n: name for n, name, _ in vendors if n is not None}
+    plain = lambda s: " ".join(s.lower().split())
+    parts = lambda s: {s[i : i + 3] for i in range(max(len(s) - 2, 1))} - {""}
+    want = {}
+    for name, number in items:
+        if name is None or number == "5.0":
+            continue
+        if name in want:
+            want[name][0] += 1
+            continue
+        a, best = parts(plain(name)), None
+        for n, other in known.items():
+            b = parts(plain(other)) if other else set()
+            if a and b and 2 * len(a & b) >= len(a | b):
+                best = min(best or (0, "", ""), (-len(a & b) / len(a | b), n, other))
+        want[name] = [1, best]
+    found = vd.vendor_suggestions(
+        spark.createDataFrame(items, "vendor_name string, vendor_no string"), spark.createDataFrame(vendors, "vendor_no string, vendor_name string, row_no bigint")
+    ).collect()
+    assert {r.vendor_name: [r["items"], r.vendor_no and (-r.similarity, r.vendor_no, r.suggested_name)] for r in found} == want
+    assert len(found) == len(want) and sum(best is not None for _, best in want.values()) > 40
+
+
+def test_vendor_ageing(spark, tmp_path):
+    closing = dt.date(2019, 9, 30)
+    before = lambda days: closing - dt.timedelta(days)
+    rows = [
+        (1, "FR01", "7.0", "A", before(200), before(0), -10),
+        (2, "FR01", "7", "B", before(200), before(1), -20),
+        (3, "FR01", "7", "C", before(200), before(30), -40),
+        (4, "FR01", "7", "D", before(200), before(31), -80),
+        (5, "FR01", "7", "E", before(90), None, -160),
+        (6, "FR01", "7", "F", before(91), None, -320),
+        (7, "FR01", "7", "G", before(5), None, 3),
+        (8, "FR01", "7", "H", before(9), None, -500),
+        (9, "FR01", "7", "H", before(8), None, 500),  # settles the one before
+        (10, "FR01", "7", "A", before(-1), None, 10),  # after the closing date
+        (11, "FR01", None, "I", before(5), None, -6),
+        (12, "FR01", None, "I", before(5), None, 6),
+        (13, None, "8", None, None, None, -6),
+        (14, None, "9", None, before(3), before(-60), -6),
+        (15, "FR02", "9", None, before(3), None, 0),
+    ]
+    rows = [(*r[:-1], Decimal(r[-1])) for r in rows]
+    items = spark.createDataFrame(rows, "item_id bigint, company_code string, vendor_no string, invoice_no string, doc_date date, due_date date, amount decimal(18,2)")
+    vendors = spark.createDataFrame([("7", "Old", 1), ("7.0", "Seven", 2)], "vendor_no string, vendor_name string, row_no bigint")
+    found = sb.vendor_ageing(items, vendors, closing, lambda df, name: stored(df, f"{tmp_path}/{name}")).collect()
+    assert {tuple(r)[:4]: [int(x) for x in tuple(r)[4:]] for r in found} == {
+        ("FR01", "7", "Seven", 7): [10, 60, 80, 160, 320, 3, 627],
+        ("FR01", None, None, 2): [0, 6, 0, 0, 0, 6, 0],
+        (None, "9", None, 1): [6, 0, 0, 0, 0, 0, 6],
+    }
