@@ -84,10 +84,10 @@ def unmatched_offsets(df: DataFrame, vendors_table: DataFrame) -> DataFrame:
     ``vendors_table`` is the reduced vendor map with ``_vend_key`` and
     ``_vend_name``; a key whose winning name is null counts as unmatched.
     """
-    o = df.select(id_to_string(F.col("offset_account")).alias("offset_account"), "amount").where(F.col("offset_account").isNotNull())
-    named = vendors_table.where(F.col("_vend_name").isNotNull()).select(F.col("_vend_key"))
-    missing = o.join(named, o["offset_account"] == named["_vend_key"], "left_anti")
-    return missing.groupBy("offset_account").agg(F.count(F.lit(1)).alias("lines"), _sum("amount").alias("amount"))
+    offsets = df.where(F.col("offset_account").isNotNull()).groupBy(id_to_string(F.col("offset_account")).alias("offset_account"))
+    totals = offsets.agg(F.count(F.lit(1)).alias("lines"), _sum("amount").alias("amount"))
+    named = vendors_table.where(F.col("_vend_name").isNotNull()).select("_vend_key")
+    return totals.join(named, F.col("offset_account") == F.col("_vend_key"), "left_anti")
 
 
 def dropped_lines(posted: DataFrame, flagged_parked: DataFrame) -> DataFrame:

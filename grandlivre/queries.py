@@ -22,8 +22,11 @@ from grandlivre.operators import glossary as gl
 from grandlivre.operators import labels as lb
 from grandlivre.operators import ledger as lg
 from grandlivre.operators import lookups as lk
+from grandlivre.operators import proposals as pp
+from grandlivre.operators import results as rs
 from grandlivre.operators import running as rn
 from grandlivre.operators import subledger as sb
+from grandlivre.operators import untranslated as ut
 from grandlivre.operators import vendors as vd
 from grandlivre.operators.ordering import entry_sort as sort_positions
 from grandlivre.plans import audit as au
@@ -148,14 +151,18 @@ def _distinct_source_texts(*ledgers: DataFrame) -> DataFrame:
     return stacked.where(F.col("source_text").isNotNull()).groupBy("target_column", "source_text").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _translation_review(texts: DataFrame, rules: list[gl.Rule]) -> DataFrame:
+def _translated(texts: DataFrame, rules: list[gl.Rule]) -> DataFrame:
     """Each distinct text with its translation; texts are grouped first, so each is translated once."""
     parts = []
     for target in LABELS:
         sub = texts.where(F.col("target_column") == target).withColumn("translated", F.col("source_text"))
-        sub = gl.apply_steps(sub, "translated", gl.plan_steps(rules, "translate", target))
-        parts.append(sub.withColumn("translated", tx.placeholder_scrub("translated")))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        parts.append(gl.apply_steps(sub, "translated", gl.plan_steps(rules, "translate", target)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _translation_review(texts: DataFrame, rules: list[gl.Rule]) -> DataFrame:
+    """Translations without placeholder leftovers, and whether they differ from the text."""
+    out = _translated(texts, rules).withColumn("translated", tx.placeholder_scrub("translated"))
     return out.select("target_column", "source_text", "translated", "lines", (F.col("translated") != F.col("source_text")).alias("changed"))
 
 
@@ -172,6 +179,16 @@ def starter_rule_pack(spark: SparkSession, d: str) -> DataFrame:
     return _translation_review(texts, gl.validated_rules(spark, starter_rules(spark)))
 
 
+def untranslated_phrases(spark: SparkSession, d: str) -> DataFrame:
+    """Frequent phrases that no translation rule covers."""
+    from grandlivre.scratch import stored
+    from grandlivre.session import new_work_dir, ship_package
+
+    ship_package(spark)
+    translated = _translated(_distinct_source_texts(_posted(spark, d)), _rules(spark, d))
+    return ut.untranslated_phrases(stored(translated, new_work_dir(spark, "translated")), lambda df, name: stored(df, new_work_dir(spark, name)))
+
+
 def rule_hit_counts(spark: SparkSession, d: str) -> DataFrame:
     """Lines each translation rule changed, counted over distinct texts weighted by their frequency."""
     from grandlivre.session import ship_package
@@ -397,6 +414,16 @@ def unmapped_accounts(spark: SparkSession, d: str) -> DataFrame:
     return ck.unmapped_accounts(_core(spark, d))
 
 
+def account_mapping_proposals(spark: SparkSession, d: str) -> DataFrame:
+    """A proposed chart prefix for every account without a mapping."""
+    return pp.account_mapping_proposals(unmapped_accounts(spark, d), read_table(spark, d, "account_map"))
+
+
+def monthly_results(spark: SparkSession, d: str) -> DataFrame:
+    """Income and costs per company, heading and month."""
+    return rs.monthly_results(_core(spark, d), au.FISCAL_START_MONTH)
+
+
 def unmatched_offsets(spark: SparkSession, d: str) -> DataFrame:
     inputs = read_inputs(spark, d)
     rows = lg.drop_null_amounts(lg.combine_ledgers(inputs.posted, inputs.parked))
