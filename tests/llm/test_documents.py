@@ -14,6 +14,7 @@ from importlib.resources import files
 import pytest
 from pyspark.sql import functions as F
 
+from grandlivre.llm import packing
 from grandlivre.llm.components import components
 from grandlivre.llm.decontaminate import best_match, folded, leaks
 from grandlivre.llm.exact_dedup import exact_duplicates
@@ -93,7 +94,7 @@ def test_packing_is_a_round_trip(docs, rows):
         edges = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
         for k, (a, b) in enumerate(zip(edges, edges[1:])):
             want[doc_id, k] = (a, b - a, zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids[a:b])))
-    packed = pack(docs).collect()
+    packed = pack(docs.coalesce(1)).collect()
     assert {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in packed} == want and len(packed) == len(want)
     sequences: dict[int, list] = {}
     for r in packed:
@@ -104,6 +105,25 @@ def test_packing_is_a_round_trip(docs, rows):
     assert sorted(1024 - sum(n for _, n in parts) for parts in sequences.values()) == best_fit([n for _, n, _ in want.values()], 1024)
 
 
+@pytest.mark.parametrize("copies", [0, 400])
+def test_packing_merges_bins_of_many_tasks(spark, monkeypatch, copies):
+    """Bins merged over several rounds need hardly more sequences than all pieces at once, also when many can't fill up."""
+    monkeypatch.setattr(packing, "FAN_IN", 2)
+    rng = random.Random(6)
+    words = [int(1000 * rng.random() ** 3) for _ in range(1200)] + [600] * copies
+    rng.shuffle(words)
+    docs = spark.createDataFrame([(n, " the" * w) for n, w in enumerate(words)], "doc_id long, text string").repartition(16, "doc_id")
+    packed = pack(docs).collect()
+    assert sorted(r["doc_id"] for r in packed) == list(range(len(words)))
+    sequences: dict[int, list] = {}
+    for r in packed:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for parts in sequences.values():
+        ends = [0, *(a + n for a, n in sorted(parts))]
+        assert ends[:-1] == [a for a, _ in sorted(parts)] and ends[-1] <= 1024
+    assert len(sequences) <= 1.01 * len(best_fit([r["length"] for r in packed], 1024)) + 1
+
+
 def test_packing_plan_stays_small():
     """Millions of pieces too long to pair up need no more steps than a few."""
     rng = random.Random(4)
