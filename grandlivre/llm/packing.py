@@ -70,14 +70,14 @@ def best_fit_plan(counts: dict[int, int], room: int) -> np.ndarray:
     """
     plan = []
     alike = defaultdict(list)  # by room left: first sequence and number of sequences
+    levels = 0  # a bit for each room left that some sequences have
     sequences = 0
     for length in sorted(counts, reverse=True):
         at, count = 0, counts[length]
-        left = length
         while at < count:
-            while left < room and not alike[left]:
-                left += 1
-            if not alike[left]:
+            enough = levels >> length
+            left = length + (enough & -enough).bit_length() - 1 if enough else room
+            if not enough:
                 fresh = -(-(count - at) // (room // length))
                 alike[room].append((sequences, fresh))
                 sequences += fresh
@@ -90,6 +90,9 @@ def best_fit_plan(counts: dict[int, int], room: int) -> np.ndarray:
             alike[left - each * length].append((first, used))
             if used < n:
                 alike[left].append((first + used, n - used))
+            levels |= 1 << (left - each * length) | 1 << left
+            if not alike[left]:
+                levels ^= 1 << left
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
