@@ -165,9 +165,14 @@ def lettering_check(lines: DataFrame) -> DataFrame:
 
 
 def open_items(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """The lines that :func:`lettering_check` counts as open."""
-    closed = checked.where(F.col("open_items") == 0).select(F.col("EcritureLet").alias("_closed"))
-    return lines.where(F.col("amount").isNotNull()).join(closed, F.col("assignment") == F.col("_closed"), "left_anti")
+    """The lines that :func:`lettering_check` counts as open.
+
+    Lines without a code, often half of a ledger, get keys of their own that match nothing,
+    so that the join spreads them over its tasks.
+    """
+    closed = checked.where(F.col("open_items") == 0).select(F.concat(F.lit("="), "EcritureLet").alias("_closed"))
+    code = F.coalesce(F.concat(F.lit("="), "assignment"), F.xxhash64(*lines.columns).cast("string"))
+    return lines.where(F.col("amount").isNotNull()).withColumn("_code", code).join(closed, F.col("_code") == F.col("_closed"), "left_anti").drop("_code")
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from grandlivre import queries
+from grandlivre.operators import checks as ck
 from grandlivre.operators import running as rn
 from grandlivre.operators import subledger as sb
 from grandlivre.operators import vendors as vd
@@ -196,3 +197,19 @@ def test_vendor_ageing(spark, tmp_path):
         ("FR01", None, None, 2): [0, 6, 0, 0, 0, 6, 0],
         (None, "9", None, 1): [6, 0, 0, 0, 0, 0, 6],
     }
+
+
+def test_open_items_without_a_code_spread_over_tasks(spark):
+    rows = [(i, None if i % 2 else "A", 1 if i % 4 else -1) for i in range(8000)] + [(9000, "", 5), (9001, "B", None)]
+    lines = spark.createDataFrame(rows, "line_id long, assignment string, amount long").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = ck.open_items(lines, ck.lettering_check(lines)).select("line_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.line_id for r in found) == [i for i in range(8000) if i % 2] + [9000]
+    assert max(Counter(r.task for r in found).values()) < 1000
