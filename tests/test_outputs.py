@@ -15,7 +15,7 @@ from grandlivre.operators.checks import balance_check
 from grandlivre.operators.ordering import entry_sort
 from grandlivre.plans import audit as au
 from grandlivre.plans import jobs
-from grandlivre.plans.upsert import core_lines, current_lines, receive
+from grandlivre.plans.upsert import core_lines, current_lines, extract_rows, receive
 from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
 from grandlivre.sinks import output
 from grandlivre.sinks.text import BOM, format_lines
@@ -122,6 +122,14 @@ def test_lines_sent_again_with_another_number_or_no_amount(spark, tiny):
     assert same_rows(current_lines(spark, table), lines(changed, inputs.parked))
 
 
+def test_receiving_an_extract_does_not_shuffle_its_lines(spark, tiny):
+    inputs = read_inputs(spark, tiny)
+    rows = extract_rows(inputs.posted, inputs.parked, core_lines(inputs.masters.accounts))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "line_id" in plan
+    assert not [p for p in plan.splitlines() if "Join" in p and "line_id" in p]
+
+
 def test_full_profile_laws(spark, sf001):
     full = queries.audit_file_full(spark, sf001)
     core = queries.audit_lines_core(spark, sf001)
