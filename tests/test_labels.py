@@ -26,6 +26,12 @@ def test_is_numeric_follows_unicode_numeric_type(spark):
     assert got == [True] * len(yes) + [False] * len(no) + [None]
 
 
+def test_numerals_of_several_scripts_in_one_text(spark):
+    texts = ["12二", "二12", "1", "1" * 20000, "12a", "a12", "二a", "12 ", " ", "", "-1", "1\n", "½", "\U00010107" + "3"]
+    assert col_values(spark, texts, tx.is_numeric) == [t.isnumeric() for t in texts]
+    assert col_values(spark, ["-_a", "-é", "!½", "§ab", "_x", "A-", "--"], tx.strip_leading_nonword) == ["_a", "é", "½", "ab", "_x", "A-", ""]
+
+
 def test_strip_leading_passes(spark):
     assert col_values(spark, ["12 - 34 X", "007", "  x", "_a", "-- b", None], tx.strip_leading) == ["34 X", "", "x", "_a", "b", None]
     assert col_values(spark, ["007 Parking", "123", "Parking"], lambda c: tx.strip_leading_digits(c, " ")) == ["  Parking", " ", "Parking"]
