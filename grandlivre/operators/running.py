@@ -14,17 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grandlivre.operators.ordering import entry_sort_keys, stored_ranges
+from grandlivre.operators.ordering import entry_sort_keys, nulls_last, stored_ranges
 from grandlivre.schema import TOTAL
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: list[Column], amount: Column, tasks: int | None = None) -> DataFrame:
     """``df`` with ``position`` (from 1) and ``balance`` (exact sum of ``amount`` so far) within each ``by`` group.
 
-    Rows of a group count in ``order``, which should be total. Nulls in ``by`` form groups
+    Rows of a group count in ``order``, ascending with nulls first, which should be total. Nulls in ``by`` form groups
     of their own.
     """
-    keys = [F.col(c).asc_nulls_first() for c in by] + order
+    keys = [F.col(c) for c in by] + order
     ranges = stored_ranges(df.withColumn("_amount", F.coalesce(amount, F.lit(0)).cast(TOTAL)), keys, tasks)
     so_far = Window.partitionBy("_part", *by).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     local = ranges.select("*", F.count(F.lit(1)).over(so_far).alias("_rows"), F.sum("_amount").over(so_far).alias("_sum"))
@@ -50,7 +50,7 @@ def account_ledger(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     holds. An account's last balance is its balance in the trial balance.
     """
     columns = ["source", "line_id", "CompteNum", "CompteLib", "EcritureDate", "EcritureNum", "Debit", "Credit"]
-    order = [F.col("EcritureDate").asc_nulls_last(), *entry_sort_keys()]
+    order = [*nulls_last("EcritureDate"), *entry_sort_keys()]
     rows = running_totals(lines.select(*columns), ["CompteNum"], order, F.col("Debit") - F.col("Credit"), tasks)
     return rows.select(*columns[:4], "position", *columns[4:], "balance")
 
@@ -63,7 +63,7 @@ def entry_number_gaps(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """
     whole = F.when(F.col("EcritureNum").rlike(r"^[0-9]{1,18}\z"), F.col("EcritureNum")).cast("bigint")
     numbers = lines.select("JournalCode", whole.alias("_number")).where(F.col("_number").isNotNull()).distinct()
-    ranges = stored_ranges(numbers, [F.col("JournalCode").asc_nulls_first(), F.col("_number").asc()], tasks)
+    ranges = stored_ranges(numbers, [F.col("JournalCode"), F.col("_number")], tasks)
     entry = F.struct("JournalCode", "_number")
     within = ranges.withColumn("_previous", F.lag(entry).over(Window.partitionBy("_part").orderBy("_local")))
     lasts = ranges.groupBy("_part").agg(F.max_by(entry, "_local").alias("_last"))

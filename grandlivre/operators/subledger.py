@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grandlivre.functions.ids import id_to_string
 from grandlivre.operators.lookups import vendor_table
+from grandlivre.operators.ordering import nulls_last
 from grandlivre.operators.running import running_totals
 from grandlivre.session import ship_package
 
@@ -77,7 +78,7 @@ def _settled_runs(items: DataFrame) -> DataFrame:
     passed on to the choice of runs, which goes through them in order and remembers
     nothing but the end of the last run.
     """
-    order = [F.col("doc_date").asc_nulls_last(), F.col("item_id").asc()]
+    order = [*nulls_last("doc_date"), F.col("item_id")]
     totals = running_totals(items, PARTY, order, F.col("amount"))
     same = Window.partitionBy(*PARTY, "balance").orderBy("position")
     ends = totals.withColumn("start", F.coalesce(F.lag("position").over(same), F.when(F.col("balance") == 0, F.lit(0)))).where(F.col("start").isNotNull())

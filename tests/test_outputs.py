@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grandlivre import queries
 from grandlivre.operators import glossary as gl
 from grandlivre.operators.checks import balance_check
-from grandlivre.operators.ordering import entry_sort
+from grandlivre.operators.ordering import entry_sort, entry_sort_keys, in_ranges
 from grandlivre.plans import audit as au
 from grandlivre.plans import jobs
 from grandlivre.plans.upsert import core_lines, current_lines, extract_rows, receive
@@ -40,6 +40,22 @@ def test_entry_sort_order_is_total(spark):
     assert positions == list(range(1, len(rows) + 1))
 
 
+def test_entry_numbers_of_any_length_sort_by_value(spark):
+    limit = 2**63
+    values = [-(10**40), -(10**30) - 1, -(10**30), -limit - 1, -limit, 1 - limit, -(10**18), 1 - 10**18, -1, 0, 5, 10**18 - 1, 10**18, limit - 1, limit, 10**30, 10**30 + 1, 10**40]
+    numbers = [str(v) for v in values] + ["", "-", "12a", "2", None]
+    numbers[10], numbers[-2] = "+0000000000000000000000005", "\uffee"
+    df = spark.createDataFrame([("posted", -i, n) for i, n in enumerate(numbers)], "source string, line_id bigint, EcritureNum string")
+    assert [r["EcritureNum"] for r in entry_sort(df, tasks=3).orderBy("position").collect()] == numbers
+
+
+def test_sort_compares_stored_keys(spark, capsys):
+    df = spark.createDataFrame([("posted", 1, "9")], "source string, line_id bigint, EcritureNum string")
+    in_ranges(df, entry_sort_keys(), 2).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line]
+    assert sorts and not any("RLIKE" in line or "regexp" in line for line in sorts)
+
+
 def _audit_rows(spark, rows):
     return spark.createDataFrame(rows, AUDIT_SCHEMA).select(F.lit("posted").alias("source"), F.monotonically_increasing_id().alias("line_id"), *AUDIT_COLUMNS)
 
