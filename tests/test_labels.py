@@ -177,3 +177,25 @@ def test_large_code_maps_are_joined(spark):
     for mapping in (small, large):
         got = sorted((r[0] or "") for r in lk.replace_by(df, mapping, "JournalLib").collect())
         assert got == ["", "C1", "Label 2", "X"]
+
+
+def test_long_rule_tables_work_on_batches_like_rule_by_rule(spark, monkeypatch, capsys, tmp_path):
+    rules = [("Rent", "Loyer"), ("Loyer b", "B"), ("é", "e"), ("\n", " "), ("aa", "a"), ("Tax", "")]
+    table = [gl.Rule("translate", "EcritureLib", i, p, r, False) for i, (p, r) in enumerate(rules)]
+    table += [gl.Rule("translate", "EcritureLib", 10 + i, p, r, False, g) for i, (p, r, g) in enumerate([("a", "b", "x"), ("b", "c", "x"), ("c", "a", "y"), ("e", "é", "y")])]
+    table += [gl.Rule("translate", "EcritureLib", 20, "B.", "$0!", True), gl.Rule("translate", "EcritureLib", 21, "!", "?", False)]
+    table += [gl.Rule("translate", "EcritureLib", 30 + i, f"unused {i}", "", False) for i in range(20)]
+    texts = ["Rent b", "Rent", "aaaa", "", None, "é\nTa", "x", "ab", "bc", "Rent", "BTaxB", "二", "\x00"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, EcritureLib string").repartition(2)
+    # Bytes that are no text: one of them is the byte that joins the texts of a batch.
+    spark.sql("SELECT -1 AS i, x'52656E74FF52656E742062' AS EcritureLib").write.parquet(f"{tmp_path}/broken")
+    broken = spark.read.schema(df.schema).parquet(f"{tmp_path}/broken")
+    assert broken.select(F.hex("EcritureLib")).first()[0] == "52656E74FF52656E742062"
+    got = {}
+    for least in (1, 10**6):
+        monkeypatch.setattr(gl, "BATCH_RULES", least)
+        done = gl.glossary_stages(df.union(broken), table, "translate", ["EcritureLib"])
+        done.explain()
+        assert ("ArrowEvalPython" in capsys.readouterr().out) == (least == 1)
+        got[least] = sorted(tuple(r) for r in done.select("i", F.hex("EcritureLib")).collect())
+    assert got[1] == got[10**6]
