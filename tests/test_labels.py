@@ -199,3 +199,26 @@ def test_long_rule_tables_work_on_batches_like_rule_by_rule(spark, monkeypatch,
         assert ("ArrowEvalPython" in capsys.readouterr().out) == (least == 1)
         got[least] = sorted(tuple(r) for r in done.select("i", F.hex("EcritureLib")).collect())
     assert got[1] == got[10**6]
+
+
+def test_simple_expressions_join_the_batches(spark, monkeypatch):
+    rows = [("A.", "<$0", True), ("A.", "x", True), (r"Q([1-4])(.)", "T$1$2", True), (r"B\.", "b", True), ("T1", "[1]", False), ("b", "B", False)]
+    steps = gl.plan_steps([gl.Rule("translate", "PieceRef", n, *row) for n, row in enumerate(rows[1:])], "translate", "PieceRef")
+    assert all(gl.runs_in_batches(s) for s in steps)
+    for native in (rows[0], ("^A", "x", True), ("A+", "x", True), (r"\d", "x", True), ("A|B", "x", True), ("(A)", "$2", True)):
+        assert not gl.runs_in_batches(gl.Step(0, False, (gl.Rule("translate", "PieceRef", 0, *native),), (0,)))
+    texts = spark.createDataFrame([(t,) for t in ["A", "A\n", "A A\U0001f600", "Q1", "Q1é Q5", "B.Bc", "", None, "AQ4A"]], "PieceRef string").coalesce(1)
+    found = {}
+    for limit in (1, 1000):
+        monkeypatch.setattr(gl, "BATCH_RULES", limit)
+        found[limit] = [r.PieceRef for r in gl.apply_steps(texts, "PieceRef", steps).collect()]
+    assert found[1] == found[1000] == ["A", "A\n", "A x", "Q1", "[1]é Q5", "BBc", "", None, "x4A"]
+
+
+def test_leading_space_is_unicode_white_space(spark):
+    texts = [chr(c) + "a" for c in range(0x3100) if not 0xD800 <= c < 0xE000]
+    by_class = col_values(spark, texts, lambda c: F.regexp_replace(c, "(?U)^\\s+", ""))
+    assert col_values(spark, texts, tx.strip_leading_space) == by_class
+    texts = ["1  -_a", "12 3", "1- 2", "- 1", " 12", "٣ x", "--", "a 1", "1\n.é"]
+    apart = col_values(spark, texts, lambda c: tx.strip_leading_nonword(tx.strip_leading_space(tx.strip_leading_digits(c))))
+    assert col_values(spark, texts, tx.strip_leading) == apart

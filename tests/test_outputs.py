@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -200,3 +201,16 @@ def test_group_files_partition_the_rows(spark, tiny):
     assert len(folders) == len(groups)
     # The reader checks each header.
     assert sorted(read_records(spark, f).count() for f in folders) == sorted(g["lines"] for g in groups)
+
+
+def test_label_steps_are_small_enough_to_be_compiled(spark, sf001):
+    """Java only interprets methods of more than 8,000 bytes, which takes several times as long."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = queries.audit_file_full(spark, sf001)._jdf.queryExecution().executedPlan()
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(plan))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) <= 8000
