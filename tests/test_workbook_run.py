@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
+import zipfile
 from decimal import Decimal
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from grandlivre.operators.changes import changed_lines
 from grandlivre.operators.conformity import breaches
 from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
-from grandlivre.sinks.xlsx import WorkbookWriter
+from grandlivre.sinks.xlsx import WorkbookWriter, read_rows
 from grandlivre.sources.audit_text import HeaderError, read_records
 from grandlivre.sources.workbook import EXPORT_HEADERS, read_amount, unreadable_cells, with_row_key, workbook_scan
 
@@ -52,6 +54,23 @@ def test_unreadable_cells_are_reported_and_rows_keep_their_order(spark):
     assert found == {("b.xlsx", 2, "amount", "n/a"), ("a.xlsx", 2, "posting_date", "soon")}
 
 
+def test_sheets_of_unusual_form_are_read_to_the_end():
+    """The second row of the made-up sheet has formatted text, the fourth no references."""
+    book = io.BytesIO()
+    writer = WorkbookWriter(book, "Sheet 1", ["a", "b"], ["text", "number"])
+    writer.write_columns([["x & <y> _x0041_\r", "formatted", None, "last"], [Decimal("1.50"), None, Decimal(2), Decimal(3)]])
+    writer.close()
+    expected = [["a", "b"], ["x & <y> _x0041_\r", Decimal("1.50")], ["formatted"], [None, Decimal(2)], ["last", Decimal(3)]]
+    assert list(read_rows(book.getvalue())) == expected
+    other = io.BytesIO()
+    with zipfile.ZipFile(book) as old, zipfile.ZipFile(other, "w") as new:
+        for name in old.namelist():
+            content = old.read(name).decode()
+            content = content.replace('<t xml:space="preserve">formatted</t>', "<r><t>forma</t></r><r><t>tted</t></r>").replace(' r="A5"', "").replace(' r="B5"', "")
+            new.writestr(name, content)
+    assert list(read_rows(other.getvalue())) == expected
+
+
 def test_missing_header_names_file_and_column(spark):
     folder = tempfile.mkdtemp(prefix="grandlivre-books-")
     workbook(f"{folder}/short.xlsx", [h for h in EXPORT_HEADERS if h != "Reference"], [{"Document Number": "1"}])
