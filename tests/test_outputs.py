@@ -18,6 +18,7 @@ from grandlivre.plans import audit as au
 from grandlivre.plans import jobs
 from grandlivre.plans.upsert import core_lines, current_lines, extract_rows, receive
 from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
+from grandlivre.scratch import range_tasks
 from grandlivre.sinks import output
 from grandlivre.sinks.text import BOM, format_lines
 from grandlivre.sinks.xlsx import read_rows
@@ -104,6 +105,14 @@ def test_workbooks_round_trip_in_shards(spark):
     assert read[0][3] == dt.date(2019, 1, 2) and read[0][10] == " t1 " and read[0][11] == Decimal("0.25")
 
 
+def test_large_tables_are_sorted_by_more_tasks(spark):
+    folder = fresh_dir()
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/part.parquet", "wb") as f:
+        f.truncate(4 << 30)
+    assert range_tasks(spark, folder) >= 100
+
+
 def test_balance_of_nothing_is_balanced(spark):
     empty = spark.createDataFrame([], AUDIT_SCHEMA)
     row = balance_check(empty).first()
