@@ -16,6 +16,7 @@ from grandlivre.operators.checks import balance_check
 from grandlivre.operators.ordering import entry_sort, entry_sort_keys, in_ranges
 from grandlivre.plans import audit as au
 from grandlivre.plans import jobs
+from grandlivre.plans.audit import spread
 from grandlivre.plans.upsert import core_lines, current_lines, extract_rows, receive
 from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
 from grandlivre.scratch import range_tasks
@@ -105,6 +106,16 @@ def test_workbooks_round_trip_in_shards(spark):
     assert read[0][3] == dt.date(2019, 1, 2) and read[0][10] == " t1 " and read[0][11] == Decimal("0.25")
 
 
+def test_lines_of_a_few_splits_are_dealt_evenly(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.range(0, 200_000, numPartitions=cores + 1).withColumnRenamed("id", "line_id")
+    dealt = spread(lines, [lines, lines.where("line_id < 0")]).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) == 2 * cores
+    assert max(n for _, n in dealt) < 2 * 200_000 / len(dealt)
+    many = spark.range(0, 100, numPartitions=3 * cores).withColumnRenamed("id", "line_id")
+    assert spread(many, [many]) is many
+
+
 def test_large_tables_are_sorted_by_more_tasks(spark):
     folder = fresh_dir()
     os.makedirs(folder, exist_ok=True)
