@@ -22,6 +22,7 @@ from grandlivre.schema import AUDIT_COLUMNS, AUDIT_SCHEMA
 from grandlivre.scratch import range_tasks
 from grandlivre.sinks import output
 from grandlivre.sinks.text import BOM, format_lines
+from grandlivre.sinks.workbook import one_task_each
 from grandlivre.sinks.xlsx import read_rows
 from grandlivre.sources.audit_text import read_records
 from grandlivre.sources.tables import read_inputs
@@ -106,6 +107,12 @@ def test_workbooks_round_trip_in_shards(spark):
     assert read[0][3] == dt.date(2019, 1, 2) and read[0][10] == " t1 " and read[0][11] == Decimal("0.25")
 
 
+def test_each_workbook_has_a_task_of_its_own(spark):
+    rows = spark.range(1, 1201).select(F.concat(F.lit("part-"), F.col("id") % 12).alias("_file"), F.col("id").alias("position"))
+    tasks = one_task_each(rows).groupBy(F.spark_partition_id()).agg(F.count_distinct("_file")).collect()
+    assert [n for _, n in tasks] == [1] * 12
+
+
 def test_lines_of_a_few_splits_are_dealt_evenly(spark):
     cores = spark.sparkContext.defaultParallelism
     lines = spark.range(0, 200_000, numPartitions=cores + 1).withColumnRenamed("id", "line_id")
